@@ -132,17 +132,24 @@ def dimension_checks(table: str, distinct_rows: DataFrame) -> Column:
     return F.array_compact(F.array(*items))
 
 
+def checked_dimension(raw: DataFrame, table: str) -> DataFrame:
+    """Distinct rows of a dimension with ``copies`` (input rows it stands for)
+    and ``reasons`` (empty when the row is kept)."""
+    key = schemas.KEYS[table]
+    cols = [f.name for f in schemas.DIMENSION_SCHEMAS[table].fields]
+    distinct_rows = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    checked = distinct_rows.withColumn("__rows_for_key", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    return checked.withColumn("reasons", dimension_checks(table, checked)).drop("__rows_for_key")
+
+
 def load_dimension(raw: DataFrame, table: str) -> LoadResult:
     """Keep rows whose key is unique once exact repeats collapse and whose text fits.
 
     ``rejected`` has one row per distinct rejected row, with ``copies``, the
     number of input rows it stands for, and ``reasons``.
     """
-    key = schemas.KEYS[table]
     cols = [f.name for f in schemas.DIMENSION_SCHEMAS[table].fields]
-    distinct_rows = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    checked = distinct_rows.withColumn("__rows_for_key", F.count(F.lit(1)).over(Window.partitionBy(key)))
-    checked = checked.withColumn("reasons", dimension_checks(table, checked))
+    checked = checked_dimension(raw, table)
     ok = F.size("reasons") == 0
     kept = checked.filter(ok).select(*cols)
     rejected = checked.filter(~ok).select(*cols, "copies", "reasons")

@@ -40,8 +40,10 @@ def new_run_id() -> str:
     return uuid.uuid4().hex
 
 
-def ensure_namespace(spark: SparkSession, namespace: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(namespace)}")
+def ensure_namespace(spark: SparkSession, namespace: str, root: str) -> None:
+    """Create the namespace, its own folder under ``root``, if it is missing."""
+    location = f"{root.rstrip('/')}/_namespace/{namespace}".replace("'", "\\'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(namespace)} LOCATION '{location}'")
 
 
 def table_exists(spark: SparkSession, namespace: str, table: str) -> bool:
@@ -64,7 +66,7 @@ def define_tables(spark: SparkSession, namespace: str, root: str) -> list[str]:
 
     Tables that exist keep their data; other tables in the namespace are left alone.
     """
-    ensure_namespace(spark, namespace)
+    ensure_namespace(spark, namespace, root)
     created = []
     for table, schema in SALES_TABLES.items():
         if not table_exists(spark, namespace, table):
@@ -77,7 +79,7 @@ def define_tables(spark: SparkSession, namespace: str, root: str) -> list[str]:
 
 def publish(spark: SparkSession, df: DataFrame, namespace: str, table: str, root: str, run_id: str | None = None) -> DataFrame:
     """Write ``df`` as a new snapshot of ``table`` and swap the table to it."""
-    ensure_namespace(spark, namespace)
+    ensure_namespace(spark, namespace, root)
     path = snapshot_path(root, table, run_id or new_run_id())
     df.write.mode("errorifexists").parquet(path)
     point_table(spark, namespace, table, path, df.schema)
@@ -100,7 +102,7 @@ def publish_split(
     the schema picks the columns that table shows.  A part with no rows still
     gets an empty table.
     """
-    ensure_namespace(spark, namespace)
+    ensure_namespace(spark, namespace, root)
     base = snapshot_path(root, name, run_id or new_run_id())
     df.write.mode("errorifexists").partitionBy(split_column).parquet(base)
     out = {}
