@@ -27,8 +27,12 @@ def blank_to_null(c: Column) -> Column:
 
 
 def parse_date(text: Column) -> Column:
-    """A strict yyyy-MM-dd date, NULL when the text is not a valid calendar date."""
-    return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
+    """A strict yyyy-MM-dd date, NULL when the text is not a valid calendar date.
+
+    The pattern fixes the layout; the cast then rejects days a month does not
+    have (2023-02-30) and is much cheaper than a pattern-based parse.
+    """
+    return F.when(text.rlike(DATE_TEXT), text.try_cast("date"))
 
 
 def parse_amount(text: Column) -> Column:
