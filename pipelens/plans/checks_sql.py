@@ -102,3 +102,14 @@ LEFT JOIN accts a ON d.account = a.account AND d.account <> ''
 LEFT JOIN prods p ON d.product = p.product AND d.product <> ''
 LEFT JOIN teams t ON d.sales_agent = t.sales_agent AND d.sales_agent <> ''
 """)
+
+INCREMENTAL_DEAL_UPSERT_SQL = LOAD_DEALS_SQL
+
+STAGE_COUNTS_STREAM_SQL = with_clean_tables("""
+SELECT deal_stage, CAST(count(*) AS BIGINT) AS Deals FROM deals GROUP BY deal_stage
+""")
+
+DAILY_BOOKINGS_STREAM_SQL = with_clean_tables("""
+SELECT close_date, CAST(count(*) AS BIGINT) AS Won_Deals, CAST(sum(close_value) AS DECIMAL(20,2)) AS Won_Value
+FROM deals WHERE deal_stage = 'Won' GROUP BY close_date
+""")
