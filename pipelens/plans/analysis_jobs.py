@@ -138,3 +138,16 @@ def late_arrivals_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_export_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return feed_history.feed_export_summary(exports.read_deal_feed(spark, folder))
+
+
+def deal_win_probability_job(spark: SparkSession, folder: str) -> DataFrame:
+    from pipelens.plans import predictive
+
+    t = tables.from_exports(spark, folder)
+    return predictive.deal_win_probability(t.deals, t.accounts, t.products, t.teams)
+
+
+def monthly_revenue_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    from pipelens.plans import predictive
+
+    return predictive.monthly_revenue_forecast(tables.deals_only(spark, folder))
