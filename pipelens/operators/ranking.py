@@ -50,14 +50,15 @@ def rank_distributed(
     counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__n"))
 
     probs = [i / ranges for i in range(1, ranges)]
-    bounds = counts.filter(v.isNotNull()).agg(F.percentile_approx(value, probs, 10000).alias("__bounds"))
+    # ``bounds`` is one array of ``ranges - 1`` values whatever the input size,
+    # computed once as a scalar subquery.
+    bounds = counts.filter(v.isNotNull()).agg(F.percentile_approx(value, probs, 10000)).scalar()
     if descending:
         better = F.filter("__bounds", lambda b: b > v)
     else:
         better = F.filter("__bounds", lambda b: b < v)
     bucket = F.when(v.isNull(), F.lit(ranges)).otherwise(F.coalesce(F.size(better), F.lit(0)))
-    # ``bounds`` is one row of ``ranges - 1`` values whatever the input size.
-    bucketed = counts.crossJoin(F.broadcast(bounds)).withColumn("__b", bucket).drop("__bounds")
+    bucketed = counts.withColumn("__bounds", bounds).withColumn("__b", bucket).drop("__bounds")
 
     sizes = bucketed.groupBy(*keys, "__b").agg(F.sum("__n").alias("__bn"))
     before = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)

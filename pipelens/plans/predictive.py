@@ -124,12 +124,10 @@ def monthly_revenue_forecast(deals: DataFrame, horizon: int = 6, history_months:
     """
     history = monthly_won_revenue(deals)
     if history_months is not None:
-        last = history.agg(F.max("Month").alias("__last"))
-        history = history.crossJoin(F.broadcast(last)).filter(
-            F.col("Month") > F.add_months(F.col("__last"), -history_months)
-        ).drop("__last")
+        last = history.agg(F.max("Month")).scalar()
+        history = history.filter(F.col("Month") > F.add_months(last, -history_months))
     bounds = history.agg(F.min("Month").alias("__first"), F.max("Month").alias("__last"))
-    train = _time_features(history.crossJoin(F.broadcast(bounds)), F.col("__first"))
+    train = _time_features(history, history.agg(F.min("Month")).scalar())
     encoder = OneHotEncoder(inputCols=["moy"], outputCols=["moy_vec"], dropLast=True)
     assembler = VectorAssembler(inputCols=["t", "moy_vec"], outputCol="features")
     regression = LinearRegression(featuresCol="features", labelCol="y", regParam=0.0)
@@ -155,18 +153,17 @@ def forecast_error(deals: DataFrame, holdout: int = 6) -> DataFrame:
     """Backtest: fit on all but the last ``holdout`` months and compare the forecast
     with those months (mean absolute percentage error, model and seasonal-naive)."""
     history = monthly_won_revenue(deals)
-    last = history.agg(F.max("Month").alias("__last"))
-    cut = history.crossJoin(F.broadcast(last))
-    train_rows = cut.filter(F.col("Month") <= F.add_months(F.col("__last"), -holdout)).select("Month", "Won_Revenue")
-    test_rows = cut.filter(F.col("Month") > F.add_months(F.col("__last"), -holdout)).select("Month", "Won_Revenue")
-    bounds = train_rows.agg(F.min("Month").alias("__first"), F.max("Month").alias("__end"))
-    train = _time_features(train_rows.crossJoin(F.broadcast(bounds)), F.col("__first"))
+    last = history.agg(F.max("Month")).scalar()
+    train_rows = history.filter(F.col("Month") <= F.add_months(last, -holdout)).select("Month", "Won_Revenue")
+    test_rows = history.filter(F.col("Month") > F.add_months(last, -holdout)).select("Month", "Won_Revenue")
+    first = train_rows.agg(F.min("Month")).scalar()
+    train = _time_features(train_rows, first)
     encoder = OneHotEncoder(inputCols=["moy"], outputCols=["moy_vec"], dropLast=True)
     assembler = VectorAssembler(inputCols=["t", "moy_vec"], outputCol="features")
     model = Pipeline(stages=[encoder, assembler, LinearRegression(featuresCol="features", labelCol="y")]).fit(
         train.withColumn("y", F.col("Won_Revenue").cast("double"))
     )
-    scored = model.transform(_time_features(test_rows.crossJoin(F.broadcast(bounds)), F.col("__first")))
+    scored = model.transform(_time_features(test_rows, first))
     naive = train_rows.select(F.add_months("Month", 12).alias("Month"), F.col("Won_Revenue").alias("__naive"))
     joined = scored.join(naive, "Month", "left")
     actual = F.col("Won_Revenue").cast("double")

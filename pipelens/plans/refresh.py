@@ -114,14 +114,12 @@ def full_refresh(spark: SparkSession, folder: str, namespace: str = DEFAULT_NAME
     for table in ("accounts", "products", "sales_teams"):
         kept = warehouse.scan_table(spark, namespace, table).agg(F.count(F.lit(1)).alias("loaded_rows"))
         rejected = warehouse.scan_table(spark, namespace, f"{table}_quarantine").agg(
-            F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("rejected_rows")
+            F.coalesce(F.sum("copies"), F.lit(0)).cast("long")
         )
-        parts.append(kept.crossJoin(rejected).select(F.lit(table).alias("table_name"), "loaded_rows", "rejected_rows"))
+        parts.append(kept.select(F.lit(table).alias("table_name"), "loaded_rows", rejected.scalar().alias("rejected_rows")))
     kept = warehouse.scan_table(spark, namespace, "deals").agg(F.count(F.lit(1)).alias("loaded_rows"))
-    rejected = warehouse.scan_table(spark, namespace, "deals_quarantine").agg(
-        F.count(F.lit(1)).alias("rejected_rows")
-    )
-    parts.append(kept.crossJoin(rejected).select(F.lit("deals").alias("table_name"), "loaded_rows", "rejected_rows"))
+    rejected = warehouse.scan_table(spark, namespace, "deals_quarantine").agg(F.count(F.lit(1)))
+    parts.append(kept.select(F.lit("deals").alias("table_name"), "loaded_rows", rejected.scalar().alias("rejected_rows")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -70,9 +70,8 @@ def change_percent(current: Column, previous: Column) -> Column:
 
 
 def with_grand_total(df: DataFrame, value: str, name: str) -> DataFrame:
-    """Attach the column total as ``name``: a one-row aggregate, broadcast."""
-    total = df.agg(F.sum(value).alias(name))
-    return df.crossJoin(F.broadcast(total))
+    """Attach the column total as ``name``: a scalar subquery, computed once."""
+    return df.withColumn(name, df.agg(F.sum(value)).scalar())
 
 
 def priced_by_product(grouped: DataFrame, products: DataFrame) -> DataFrame:
@@ -285,13 +284,8 @@ def deal_duration_histogram(deals: DataFrame, width: int = 10, upper: int = 140)
 
 def with_close_anchor(deals: DataFrame, months: int) -> DataFrame:
     """Deals with close_date in [latest close_date − months, latest close_date]."""
-    anchor = deals.agg(F.max("close_date").alias("__anchor"))
-    a = F.col("__anchor")
-    return (
-        deals.crossJoin(F.broadcast(anchor))
-        .filter(F.col("close_date").between(months_before(a, months), a))
-        .drop("__anchor")
-    )
+    a = deals.agg(F.max("close_date")).scalar()
+    return deals.filter(F.col("close_date").between(months_before(a, months), a))
 
 
 def recent_closed_deals(deals: DataFrame, months: int = 6) -> DataFrame:
@@ -301,13 +295,8 @@ def recent_closed_deals(deals: DataFrame, months: int = 6) -> DataFrame:
 
 def recent_lost_value(deals: DataFrame, products: DataFrame, months: int = 6) -> DataFrame:
     """List value of deals lost in the last ``months`` months up to the latest close date."""
-    anchor = deals.agg(F.max("close_date").alias("__anchor"))
-    a = F.col("__anchor")
-    lost = (
-        deals.filter(is_lost())
-        .crossJoin(F.broadcast(anchor))
-        .filter(F.col("close_date").between(months_before(a, months), a))
-    )
+    a = deals.agg(F.max("close_date")).scalar()
+    lost = deals.filter(is_lost() & F.col("close_date").between(months_before(a, months), a))
     per_product = lost.groupBy("product").agg(F.count(F.lit(1)).alias("__n"))
     priced = priced_by_product(per_product, products)
     return priced.agg(F.sum("__list").cast(LIST_TOTAL).alias("lost_sales"))
