@@ -42,6 +42,8 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str], multiline:
         .option("multiLine", multiline)
         .option("emptyValue", "")
         .option("nullValue", NULL_MARKER)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return df
