@@ -318,6 +318,24 @@ FROM l WHERE pts IS NOT NULL AND pst IS DISTINCT FROM deal_stage
 GROUP BY 1, 2
 """
 
+STAGE_DWELL_TIME_SQL = f"""
+WITH d AS (SELECT DISTINCT opportunity_id, extract_ts, deal_stage FROM deal_feed),
+l AS (
+  SELECT *, row_number() OVER w AS rn, lag(deal_stage) OVER w AS pst
+  FROM d WINDOW w AS (PARTITION BY opportunity_id ORDER BY extract_ts)
+),
+s AS (SELECT opportunity_id, extract_ts, deal_stage FROM l WHERE rn = 1 OR pst IS DISTINCT FROM deal_stage),
+n AS (
+  SELECT deal_stage, lead(extract_ts) OVER (PARTITION BY opportunity_id ORDER BY extract_ts) AS nts, extract_ts FROM s
+),
+t AS (SELECT deal_stage, nts, (epoch_us(nts) - epoch_us(extract_ts)) // 86400000000 AS days FROM n)
+SELECT deal_stage AS Stage, CAST(count(nts) AS BIGINT) AS Completed_Stays,
+  CAST(count(*) - count(nts) AS BIGINT) AS Open_Stays,
+  CAST({div_round("sum(days)", "count(days)", 1)} AS DECIMAL(10,1)) AS Mean_Days,
+  CAST(round(median(days), 1) AS DECIMAL(10,1)) AS Median_Days
+FROM t GROUP BY 1
+"""
+
 LATE_ARRIVALS_SQL = with_clean_tables(f"""
 WITH c AS (SELECT * FROM feed_current WHERE {ROW_OK}),
 e AS (

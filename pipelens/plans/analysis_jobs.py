@@ -132,6 +132,10 @@ def stage_transitions_job(spark: SparkSession, folder: str) -> DataFrame:
     return feed_history.stage_transitions(exports.read_deal_feed(spark, folder))
 
 
+def stage_dwell_time_job(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_history.stage_dwell_time(exports.read_deal_feed(spark, folder))
+
+
 def late_arrivals_job(spark: SparkSession, folder: str) -> DataFrame:
     return feed_history.late_arrivals(exports.read_deal_feed(spark, folder))
 

@@ -1,6 +1,6 @@
 """Analyses of the deal feed's export history: the pipeline as it stood at a
-moment, stage transitions between exports, lateness of rows and a monitor
-of each export.  They read the raw feed, every export of every deal."""
+moment, stage transitions between exports, how long deals stay in each stage,
+lateness of rows and a monitor of each export.  They read the raw feed, every export of every deal."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from pipelens.functions.dates import utc_date, utc_year_month_text
+from pipelens.functions.numeric import as_decimal_count, exact_mean
 from pipelens.functions.text import blank_to_null, parse_amount
 from pipelens.plans import loading
 from pipelens.schemas import TOTAL
@@ -60,6 +61,44 @@ def stage_transitions(feed: DataFrame) -> DataFrame:
     )
 
 
+def stage_dwell_time(feed: DataFrame) -> DataFrame:
+    """Per stage: stays that ended by moving on, stays still open, and the mean and median days of the ended ones.
+
+    A stay starts at a deal's first export and at every export whose stage
+    differs from the export before it; it ends where the next stay of the same
+    deal starts, and its length is the whole days between the two exports.
+    Copies (same opportunity_id and extract_ts) are collapsed first with a
+    map-side distinct, so a deal replayed in many exports sends one row per
+    export to the per-deal window.
+    """
+    exports_of_deal = feed.select("opportunity_id", "extract_ts", "deal_stage").distinct()
+    w = Window.partitionBy("opportunity_id").orderBy("extract_ts")
+    marked = exports_of_deal.select(
+        "opportunity_id",
+        "extract_ts",
+        "deal_stage",
+        F.lag("extract_ts").over(w).alias("__prev_ts"),
+        F.lag("deal_stage").over(w).alias("__prev_stage"),
+    )
+    starts = marked.filter(F.col("__prev_ts").isNull() | ~F.col("deal_stage").eqNullSafe(F.col("__prev_stage")))
+    stays = starts.select("deal_stage", "extract_ts", F.lead("extract_ts").over(w).alias("__end_ts"))
+    days = F.floor((F.unix_micros("__end_ts") - F.unix_micros("extract_ts")) / F.lit(86_400_000_000))
+    g = stays.groupBy(F.col("deal_stage").alias("Stage")).agg(
+        F.count("__end_ts").alias("Completed_Stays"),
+        F.count_if(F.col("__end_ts").isNull()).alias("Open_Stays"),
+        F.sum(days).alias("__days"),
+        F.median(days).alias("__median"),
+    )
+    mean = exact_mean(as_decimal_count(F.col("__days")), F.col("Completed_Stays"))
+    return g.select(
+        "Stage",
+        "Completed_Stays",
+        "Open_Stays",
+        F.round(mean, 1).cast(DecimalType(10, 1)).alias("Mean_Days"),
+        F.round(F.col("__median").cast(DecimalType(20, 1)), 1).cast(DecimalType(10, 1)).alias("Median_Days"),
+    )
+
+
 def late_arrivals(feed: DataFrame) -> DataFrame:
     """Per export month: current deals, those arriving over 7 and 30 days after their last date, and the worst delay."""
     checked = loading.checked_current_rows(feed).filter(F.size("__problems") == 0)

@@ -34,6 +34,7 @@ CASES = [
     (jobs.approx_distinct_accounts_by_agent_job, sql.APPROX_DISTINCT_ACCOUNTS_BY_AGENT_SQL),
     (jobs.stage_as_of_job, sql.STAGE_AS_OF_SQL),
     (jobs.stage_transitions_job, sql.STAGE_TRANSITIONS_SQL),
+    (jobs.stage_dwell_time_job, sql.STAGE_DWELL_TIME_SQL),
     (jobs.late_arrivals_job, sql.LATE_ARRIVALS_SQL),
     (jobs.feed_export_summary_job, sql.FEED_EXPORT_SUMMARY_SQL),
 ]
