@@ -83,6 +83,20 @@ SELECT p.account, fw AS First_Win, fe AS First_Engage, CAST(date_diff('day', fe,
 FROM per p WHERE fw IS NOT NULL
 """)
 
+ACCOUNT_REPEAT_WIN_COHORTS_SQL = with_clean_tables(f"""
+WITH wq AS (
+  SELECT DISTINCT account, year(close_date) * 4 + quarter(close_date) - 1 AS q
+  FROM deals WHERE {WON} AND close_date IS NOT NULL AND account IS NOT NULL AND account <> ''
+),
+f AS (SELECT q, min(q) OVER (PARTITION BY account) AS fq FROM wq),
+g AS (SELECT fq, q - fq AS since, count(*) AS n FROM f GROUP BY 1, 2),
+s AS (SELECT fq, n AS size FROM g WHERE since = 0)
+SELECT CAST(g.fq // 4 AS VARCHAR) || '-Q' || CAST(g.fq % 4 + 1 AS VARCHAR) AS Cohort_Quarter,
+  CAST(since AS INTEGER) AS Quarters_Since_First, CAST(size AS BIGINT) AS Cohort_Size, CAST(n AS BIGINT) AS Accounts,
+  {count_pct("n", "size")} AS Share_of_Cohort
+FROM g JOIN s USING (fq)
+""")
+
 ACCOUNT_CUMULATIVE_REVENUE_SQL = with_clean_tables(f"""
 WITH g AS (
   SELECT account, CAST(date_trunc('month', close_date) AS DATE) AS Month, count(*) AS Wins, sum(close_value) AS mr

@@ -27,6 +27,10 @@ def account_first_win_job(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.account_first_win(tables.deals_only(spark, folder))
 
 
+def account_repeat_win_cohorts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.account_repeat_win_cohorts(tables.deals_only(spark, folder))
+
+
 def account_cumulative_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.account_cumulative_revenue(tables.deals_only(spark, folder))
 

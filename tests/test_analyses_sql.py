@@ -12,6 +12,7 @@ CASES = [
     (jobs.parent_account_rollup_job, sql.PARENT_ACCOUNT_ROLLUP_SQL),
     (jobs.account_size_segments_job, sql.ACCOUNT_SIZE_SEGMENTS_SQL),
     (jobs.account_first_win_job, sql.ACCOUNT_FIRST_WIN_SQL),
+    (jobs.account_repeat_win_cohorts_job, sql.ACCOUNT_REPEAT_WIN_COHORTS_SQL),
     (jobs.account_cumulative_revenue_job, sql.ACCOUNT_CUMULATIVE_REVENUE_SQL),
     (jobs.dormant_accounts_job, sql.DORMANT_ACCOUNTS_SQL),
     (jobs.approx_top_accounts_job, sql.APPROX_TOP_ACCOUNTS_SQL),
