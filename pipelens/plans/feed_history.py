@@ -33,22 +33,20 @@ def stage_as_of(feed: DataFrame, as_of: dt.datetime | Column = DEFAULT_AS_OF) ->
 def stage_transitions(feed: DataFrame) -> DataFrame:
     """Moves between stages in successive exports of the same deal, with the median days between them.
 
-    Exact repeats of a row are skipped by comparing each row with the one
-    before it: copies share opportunity_id and extract_ts.
+    Copies (same opportunity_id and extract_ts) are collapsed first with a
+    map-side distinct, so a deal replayed in many exports sends one row per
+    export to the per-deal window.
     """
+    exports_of_deal = feed.select("opportunity_id", "extract_ts", "deal_stage").distinct()
     w = Window.partitionBy("opportunity_id").orderBy("extract_ts")
-    rows = feed.select(
+    rows = exports_of_deal.select(
         "opportunity_id",
         "extract_ts",
         "deal_stage",
         F.lag("extract_ts").over(w).alias("__prev_ts"),
         F.lag("deal_stage").over(w).alias("__prev_stage"),
     )
-    moves = rows.filter(
-        F.col("__prev_ts").isNotNull()
-        & (F.col("__prev_ts") != F.col("extract_ts"))
-        & ~F.col("deal_stage").eqNullSafe(F.col("__prev_stage"))
-    )
+    moves = rows.filter(F.col("__prev_ts").isNotNull() & ~F.col("deal_stage").eqNullSafe(F.col("__prev_stage")))
     days = F.floor((F.unix_micros("extract_ts") - F.unix_micros("__prev_ts")) / F.lit(86_400_000_000))
     g = moves.groupBy(F.col("__prev_stage").alias("From_Stage"), F.col("deal_stage").alias("To_Stage")).agg(
         F.count(F.lit(1)).alias("Transitions"), F.median(days).alias("__median")
