@@ -2,10 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipelens.llm import decontamination, near_duplicates, quality_rules, secret_scan, url_rules
+from pipelens.llm import (
+    decontamination,
+    language_model,
+    near_duplicates,
+    pieces,
+    quality_ranking,
+    quality_rules,
+    secret_scan,
+    toxicity,
+    url_rules,
+    warc,
+    word_counts,
+)
+from pipelens.llm.texts import fold
+from pipelens.session import new_run_folder
 from pipelens.sources.exports import export_path
 
 URL_RULES = (
@@ -21,6 +37,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(export_path(folder, name))
 
 
+def piece_model() -> bytes:
+    """The vocabulary of merges in the folder that ``TOKENIZER_DIR`` names (half a megabyte)."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
 def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's URL with the rule that fits it and the verdict."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
@@ -62,3 +84,70 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.benchmark_passages(
         read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
     )
+
+
+def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of being toxic; labels of the held-out fifth are not used."""
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").filter(fold(F.col("doc_id")) != 0)
+    model = toxicity.train_on(docs, labels)
+    scored = docs.select("doc_id", toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.select(
+        "doc_id",
+        (fold(F.col("doc_id")) == 0).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality; labels of the held-out fifth are not used."""
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").filter(fold(F.col("doc_id")) != 0)
+    weights, cut = quality_ranking.fit_on(docs, labels)
+    scored = docs.select("doc_id", quality_ranking.quality(F.col("text"), weights, cut, accept=0.3).alias("score"))
+    return scored.select(
+        "doc_id",
+        (fold(F.col("doc_id")) == 0).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as an archive holds it, after writing the archive to the shared folder."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", F.encode("html", "UTF-8").alias("payload"))
+    archive = new_run_folder(spark, "archive")
+    warc.write_archive(pages, archive)
+    return warc.read_archive(spark, archive, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of ids, and digests of the ids and of the text decoded from them."""
+    encoded = pieces.encode_and_decode(read_table(spark, folder, "documents"), piece_model())
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability by word counts and by the attention model, both learnt from four fifths."""
+    docs = read_table(spark, folder, "documents")
+    held_out = fold(F.col("doc_id")) == 1
+    training = docs.filter(~held_out)
+    counts = word_counts.count_words(training)
+    model = language_model.train(training, counts, piece_model())
+    return language_model.score_texts(docs, counts, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(counts.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
