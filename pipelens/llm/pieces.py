@@ -83,7 +83,8 @@ class Merger:
             self.known = {}
             new = list(strings)
         self.known |= {s: self.merge(s) for s in new}
-        whole = [s for s in new if s[0] == SPACE]  # the library puts a space before what it encodes
+        # The library puts a space before what it encodes, unless that is nothing.
+        whole = [s for s in new if s[0] == SPACE and len(s) > 1]
         for string, ids in zip(whole, self.library.encode([s[1:] for s in whole], num_threads=1), strict=True):
             if self.known[string] != tuple(ids):
                 raise ValueError(f"the library encodes {string!r} as {ids}, not {self.known[string]}")
