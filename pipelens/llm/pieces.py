@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 # Encoded strings that a worker remembers.
-REMEMBERED = 250_000
+REMEMBERED = 600_000
 # Texts returned at a time, which bounds the memory of a batch.
 TEXTS_AT_ONCE = 500
 
@@ -96,6 +97,12 @@ class Merger:
         return [[k for part in words for k in known[part]] for words in parts]
 
 
+@lru_cache(maxsize=1)
+def merger_of(model: bytes) -> Merger:
+    """A worker's merger, which remembers strings from one task to the next."""
+    return Merger(model)
+
+
 def encode_and_decode(docs: DataFrame, model: bytes) -> DataFrame:
     """``doc_id``, ``ids`` and ``decoded`` for every row; a null text is an empty one.
 
@@ -104,7 +111,7 @@ def encode_and_decode(docs: DataFrame, model: bytes) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merger = Merger(model)
+        merger = merger_of(model)
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 some = batch.slice(start, TEXTS_AT_ONCE)
