@@ -11,9 +11,9 @@ from pipelens.schemas import MONEY
 PADDING = " \t"
 
 # A calendar date written yyyy-MM-dd.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A plain decimal: optional minus, 1 to 8 digits, optionally a point and 1 or 2 digits.
-AMOUNT_TEXT = r"^-?[0-9]{1,8}(\.[0-9]{1,2})?$"
+AMOUNT_TEXT = r"^-?[0-9]{1,8}(\.[0-9]{1,2})?\z"
 
 
 def trim_padding(c: Column) -> Column:

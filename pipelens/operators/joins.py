@@ -30,14 +30,15 @@ def lookup(deals: DataFrame, dim: DataFrame, key: str, attrs: Sequence[str], dim
     """Many-to-one left join that keeps every row of ``deals``.
 
     ``dim`` must have unique keys (the load jobs guarantee it), so no row is
-    repeated.  '' and NULL keys never match.  The join strategy is left to
+    repeated.  NULL keys never match, nor does the account '', which stands for
+    no account.  The join strategy is left to
     Spark: the dimension is broadcast when its measured size is under the
     broadcast threshold, otherwise both sides are shuffled on the key and
     adaptive execution splits a skewed key such as one very large account.
     """
     dim_key = dim_key or key
-    right = dim.filter(F.col(dim_key).isNotNull() & (F.col(dim_key) != F.lit(""))).select(
-        F.col(dim_key).alias("__lookup_key"), *attrs
-    )
+    if dim_key == "account":
+        dim = dim.filter(F.col("account") != F.lit(""))
+    right = dim.select(F.col(dim_key).alias("__lookup_key"), *attrs)
     joined = deals.join(right, deals[key] == right["__lookup_key"], "left")
     return joined.drop("__lookup_key")

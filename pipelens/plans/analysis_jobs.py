@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pipelens.plans import accounts, feed_history, pipeline, products, tables, teams
+from pipelens.plans import accounts, feed_history, pipeline, products, tables, targets, teams
 from pipelens.sources import exports
 
 
@@ -159,3 +159,18 @@ def monthly_revenue_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     from pipelens.plans import predictive
 
     return predictive.monthly_revenue_forecast(tables.deals_only(spark, folder))
+
+
+def agent_quarterly_attainment_job(spark: SparkSession, folder: str) -> DataFrame:
+    quotas = spark.read.parquet(exports.export_path(folder, "quotas"))
+    return targets.agent_quarterly_attainment(tables.deals_only(spark, folder), quotas)
+
+
+def deal_slippage_job(spark: SparkSession, folder: str) -> DataFrame:
+    forecasts = spark.read.parquet(exports.export_path(folder, "close_forecasts"))
+    return targets.deal_slippage(tables.deals_only(spark, folder), forecasts)
+
+
+def manager_pipeline_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables.from_exports(spark, folder)
+    return targets.manager_pipeline_coverage(t.deals, t.products, t.teams)

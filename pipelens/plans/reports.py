@@ -372,7 +372,8 @@ def manager_scorecard(deals: DataFrame, teams: DataFrame) -> DataFrame:
     n_v = as_decimal_count(F.col("__v_n"))
     mean = exact_mean(F.col("__v_sum"), F.col("__v_n"))
     variance = F.try_divide(F.col("__v_sq") - F.try_divide(F.col("__v_sum") * F.col("__v_sum"), n_v), n_v)
-    stddev = F.sqrt(F.greatest(variance, F.lit(0)).cast("double"))
+    # greatest() skips NULL, and a manager without any deal value has no spread.
+    stddev = F.when(variance.isNotNull(), F.sqrt(F.greatest(variance, F.lit(0)).cast("double")))
     return m.select(
         "Manager",
         F.col("__n").alias("Total_Opportunities"),

@@ -33,7 +33,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf)
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only when the session has none (a local test) is a folder under /tmp set.
+    A session on one machine that names none gets a folder under /tmp.  On a
+    cluster that is an error, as executors do not share such a folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -41,6 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = f"/tmp/pipelens-checkpoints-{uuid.uuid4().hex[:8]}"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
