@@ -98,12 +98,28 @@ def deals_from_feed(feed: DataFrame) -> DataFrame:
     return load_deals(feed).kept
 
 
-def validated_feed_for_write(feed: DataFrame, repairs: dict[str, str] | None = None) -> DataFrame:
-    """Typed current rows plus raw text and reasons, with ``status`` 'kept' or 'rejected'.
+def checked_single_rows(feed: DataFrame) -> DataFrame:
+    """Rows of an export without export times, with ``__problems``.
+
+    Nothing tells which of several differing rows with one id is current, so all of
+    them are rejected.  Exact repeats count once.
+    """
+    distinct = feed.distinct()
+    rows_for_id = F.count(F.lit(1)).over(Window.partitionBy("opportunity_id"))
+    repeated = F.when(
+        F.col("__rows_for_id") > 1,
+        F.struct(F.lit("opportunity_id").alias("column_name"), F.lit("repeated_key").alias("reason")),
+    )
+    counted = distinct.withColumn("__rows_for_id", rows_for_id)
+    problems = F.concat(feed_problems(counted), F.array_compact(F.array(repeated)))
+    return counted.withColumn("__problems", problems).drop("__rows_for_id")
+
+
+def validated_for_write(checked: DataFrame, repairs: dict[str, str] | None = None) -> DataFrame:
+    """Typed checked rows plus raw text and reasons, with ``status`` 'kept' or 'rejected'.
 
     Written once, split by status into the deals table and its quarantine.
     """
-    checked = checked_current_rows(feed)
     ok = F.size("__problems") == 0
     raw = [F.col(c).alias(f"raw_{c}") for c in ("engage_date", "close_date", "close_value")]
     return checked.select(

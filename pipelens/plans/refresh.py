@@ -9,6 +9,8 @@ they were; a rerun on the same input gives the same rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
@@ -18,6 +20,7 @@ from pipelens.plans import loading, reports, tables
 from pipelens.plans.enrich import enrich_deals
 from pipelens.session import work_folder
 from pipelens.sources import exports, warehouse
+from pipelens.sources.csv_exports import load_csv_exports
 
 DEFAULT_NAMESPACE = "sales"
 
@@ -65,11 +68,11 @@ def publish_dimension(spark: SparkSession, raw: DataFrame, table: str, namespace
     return out["kept"]
 
 
-def publish_deals(spark: SparkSession, feed: DataFrame, namespace: str, root: str) -> DataFrame:
-    """Validate the feed's current rows and publish deals and deals_quarantine."""
+def publish_deals(spark: SparkSession, checked: DataFrame, namespace: str, root: str) -> DataFrame:
+    """Publish checked feed rows as deals and deals_quarantine."""
     out = warehouse.publish_split(
         spark,
-        loading.validated_feed_for_write(feed),
+        loading.validated_for_write(checked),
         "status",
         {"kept": ("deals", schemas.DEALS), "rejected": ("deals_quarantine", DEAL_QUARANTINE)},
         namespace,
@@ -99,7 +102,22 @@ def load_sales_teams(spark: SparkSession, folder: str, namespace: str = DEFAULT_
 
 
 def load_deals(spark: SparkSession, folder: str, namespace: str = DEFAULT_NAMESPACE, root: str | None = None) -> DataFrame:
-    return publish_deals(spark, exports.read_deal_feed(spark, folder), namespace, root or default_root(spark))
+    return publish_deals(
+        spark, loading.checked_current_rows(exports.read_deal_feed(spark, folder)), namespace, root or default_root(spark)
+    )
+
+
+def load_summary(spark: SparkSession, namespace: str) -> DataFrame:
+    """Loaded and rejected rows of each of the four tables."""
+    parts = []
+    for table in ("accounts", "products", "sales_teams", "deals"):
+        kept = warehouse.scan_table(spark, namespace, table).agg(F.count(F.lit(1)).alias("loaded_rows"))
+        copies = F.lit(1) if table == "deals" else F.col("copies")
+        rejected = warehouse.scan_table(spark, namespace, f"{table}_quarantine").agg(
+            F.coalesce(F.sum(copies), F.lit(0)).cast("long")
+        )
+        parts.append(kept.select(F.lit(table).alias("table_name"), "loaded_rows", rejected.scalar().alias("rejected_rows")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def full_refresh(spark: SparkSession, folder: str, namespace: str = DEFAULT_NAMESPACE, root: str | None = None) -> DataFrame:
@@ -110,20 +128,28 @@ def full_refresh(spark: SparkSession, folder: str, namespace: str = DEFAULT_NAME
     load_products(spark, folder, namespace, root)
     load_sales_teams(spark, folder, namespace, root)
     load_deals(spark, folder, namespace, root)
-    parts = []
-    for table in ("accounts", "products", "sales_teams"):
-        kept = warehouse.scan_table(spark, namespace, table).agg(F.count(F.lit(1)).alias("loaded_rows"))
-        rejected = warehouse.scan_table(spark, namespace, f"{table}_quarantine").agg(
-            F.coalesce(F.sum("copies"), F.lit(0)).cast("long")
-        )
-        parts.append(kept.select(F.lit(table).alias("table_name"), "loaded_rows", rejected.scalar().alias("rejected_rows")))
-    kept = warehouse.scan_table(spark, namespace, "deals").agg(F.count(F.lit(1)).alias("loaded_rows"))
-    rejected = warehouse.scan_table(spark, namespace, "deals_quarantine").agg(F.count(F.lit(1)))
-    parts.append(kept.select(F.lit("deals").alias("table_name"), "loaded_rows", rejected.scalar().alias("rejected_rows")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return load_summary(spark, namespace)
+
+
+def load_tables_from_csv(
+    spark: SparkSession, folder: str, namespace: str = DEFAULT_NAMESPACE, root: str | None = None
+) -> DataFrame:
+    """Load the four CSV exports of a folder into the four tables, and report records
+    read, kept and rejected per table.
+
+    All exports are read to the end before the first table changes.
+    """
+    root = root or default_root(spark)
+    found = load_csv_exports(spark, folder, multiline=True)
+    named = {("deals" if name == "sales_pipeline" else name): df for name, df in found.items()}
+    counts = [(name, df.count()) for name, df in named.items()]
+    warehouse.define_tables(spark, namespace, root)
+    deals = named.pop("deals")
+    for table, raw in named.items():
+        publish_dimension(spark, raw, table, namespace, root)
+    publish_deals(spark, loading.checked_single_rows(deals), namespace, root)
+    read = spark.createDataFrame(counts, "table_name string, csv_rows long")
+    return read.join(load_summary(spark, namespace), "table_name")
 
 
 def publish_enriched_deals(spark: SparkSession, sales: tables.SalesTables, namespace: str, root: str) -> DataFrame:
