@@ -88,16 +88,11 @@ def train_ratios(samples: DataFrame) -> list[float]:
     ``samples`` has ``string`` and ``is_random``.  Unseen pairs count once in both
     models.  Without samples all ratios are 0.
     """
-    pairs = samples.filter(F.length("string") > 1).select(
-        "is_random", "string", F.explode(F.sequence(F.lit(1), F.length("string") - 1)).alias("at")
-    )
+    chars = F.split("string", "")
+    following = F.slice(chars, F.lit(2), F.length("string"))
+    pairs = samples.select("is_random", F.explode(F.zip_with(chars, following, lambda a, b: F.concat(a, b))).alias("pair"))
     # At most two counts for each pair of characters in the alphabet.
-    counts = (
-        pairs.select("is_random", F.substring("string", F.col("at"), F.lit(2)).alias("pair"))
-        .groupBy("is_random", "pair")
-        .count()
-        .collect()
-    )
+    counts = pairs.filter(F.length("pair") == 2).groupBy("is_random", "pair").count().collect()
     seen, after = Counter(), Counter()
     for row in counts:
         first, second = (ord(c) - FIRST_CHAR for c in row.pair)
@@ -116,17 +111,15 @@ def random_spans(text: Column, ratios: list[float], known: Column) -> Column:
     table = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
     tokens = _spans(text, TOKEN + "{%d,}" % SECRET_CHARS, len(KINDS) - 1)
 
-    def code(token: Column, at: Column) -> Column:
-        return F.ascii(F.substring(token, at, F.lit(1))) - FIRST_CHAR
+    def follow(state: Column, char: Column) -> Column:
+        code = F.ascii(char) - FIRST_CHAR
+        ratio = F.when(state["last"] >= 0, F.get(table, state["last"] * CHARS + code)).otherwise(0.0)
+        return F.struct(code.alias("last"), (state["ratio"] + ratio).alias("ratio"))
 
     def looks_random(span: Column) -> Column:
         token = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-        ratio = F.aggregate(
-            F.sequence(F.lit(1), F.length(token) - 1),
-            F.lit(0.0),
-            lambda total, at: total + F.get(table, code(token, at) * CHARS + code(token, at + 1)),
-        )
-        return ratio > math.log(TOKENS_PER_SECRET)
+        start = F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("ratio"))
+        return F.aggregate(F.split(token, ""), start, follow)["ratio"] > math.log(TOKENS_PER_SECRET)
 
     def free(span: Column) -> Column:
         return ~F.exists(known, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
