@@ -48,15 +48,6 @@ def cents_then_whole(mean: Column) -> Column:
     return F.round(F.round(mean, 2), 0).cast(WHOLE)
 
 
-def round_places(c: Column, places: int, dtype: DecimalType) -> Column:
-    return F.round(c, places).cast(dtype)
-
-
-def sum_if(cond: Column, value: Column) -> Column:
-    """Sum of ``value`` over rows meeting ``cond`` (NULL when none carry a value)."""
-    return F.sum(F.when(cond, value))
-
-
 def count_where(cond: Column) -> Column:
     """Rows meeting ``cond``; 0 when there are none."""
     return F.count_if(F.coalesce(cond, F.lit(False)))
