@@ -2,9 +2,10 @@
 
 A text starts as single characters.  An agenda holds each pair of neighbours that
 forms a piece, best score first and leftmost among equals, and pairs merge in
-that order until none is left.  In each Arrow batch the sentencepiece library
-encodes all strings that were new to the worker too, and any difference is an
-error.
+that order until none is left.  Short words are merged many at a time, each with
+its own agenda in a column of a matrix.  In each Arrow batch the sentencepiece
+library encodes all strings that were new to the worker too, and any difference
+is an error.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
@@ -23,6 +25,70 @@ SPACE = "▁"
 REMEMBERED = 600_000
 # Texts returned at a time, which bounds the memory of a batch.
 TEXTS_AT_ONCE = 500
+# Words up to this length are merged so many at a time.
+SHORT = 30
+WORDS_AT_ONCE = 4000
+
+
+class ShortWords:
+    """Merges short words whose characters are all pieces.
+
+    Symbols are numbered from 1, best score first; 0 is no symbol.
+    """
+
+    def __init__(self, ids: dict[str, int], scores: dict[str, float]):
+        pieces = sorted(scores, key=scores.__getitem__, reverse=True)
+        number = {piece: k for k, piece in enumerate(pieces, 1)}
+        self.base = len(pieces) + 1
+        joined = {
+            number[piece[:cut]] * self.base + number[piece[cut:]]: k
+            for piece, k in number.items()
+            for cut in range(1, len(piece))
+            if piece[:cut] in number and piece[cut:] in number
+        }
+        self.pairs = np.array([*sorted(joined), np.iinfo(np.int64).max])
+        self.joined = np.array([*(joined[pair] for pair in self.pairs[:-1].tolist()), 0])
+        self.ids = np.array([0, *map(ids.__getitem__, pieces)])
+        # Equal scores share a rank; no symbol ranks last.
+        ranks = np.unique([-scores[piece] for piece in pieces], return_inverse=True)[1]
+        self.ranks = np.array([len(pieces), *ranks])
+        self.characters = frozenset(piece for piece in pieces if len(piece) == 1)
+        self.number = np.zeros(0x110000, dtype=np.int64)
+        for character in self.characters:
+            self.number[ord(character)] = number[character]
+
+    def take(self, word: str) -> bool:
+        return len(word) <= SHORT and self.characters.issuperset(word)
+
+    def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The symbols that pairs merge into."""
+        pairs = left * self.base + right
+        at = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[at] == pairs, self.joined[at], 0)
+
+    def merge(self, words: list[str]) -> list[tuple[int, ...]]:
+        """The ids of each word; row k + 1 of a matrix is for the words' character k."""
+        codes = np.array(words).view(np.uint32).reshape(len(words), -1).T
+        rows, width = np.arange(len(codes) + 2)[:, None], len(codes) + 2
+        symbols = np.pad(self.number[codes], ((1, 1), (0, 0)))
+        pairs = np.zeros_like(symbols)
+        pairs[:-1] = self.join(symbols[:-1], symbols[1:])
+        # An entry is a pair's rank and then its row, so the smallest is the next to merge.
+        agenda, none = self.ranks[pairs] * width + rows, self.ranks[0] * width
+        before, after = np.repeat(rows - 1, len(words), axis=1), np.repeat(rows + 1, len(words), axis=1)
+        while len(word := np.flatnonzero((best := agenda.min(axis=0)) < none)):
+            left = best[word] % width
+            right, previous = after[left, word], before[left, word]
+            following = after[right, word]
+            symbols[left, word], symbols[right, word] = pairs[left, word], 0
+            after[left, word], before[following, word] = following, left
+            agenda[right, word] = none
+            for first, second in ((previous, left), (left, following)):
+                pair = self.join(symbols[first, word], symbols[second, word])
+                pairs[first, word], agenda[first, word] = pair, self.ranks[pair] * width + first
+        used = symbols.T > 0
+        ids, ends = self.ids[symbols.T[used]].tolist(), np.cumsum(used.sum(axis=1)).tolist()
+        return [tuple(ids[start:end]) for start, end in zip([0, *ends], ends, strict=False)]
 
 
 class Merger:
@@ -41,6 +107,7 @@ class Merger:
         # No piece spans the start of a word, so words can be encoded one by one.
         by_word = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in pieces)
         self.parts = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+" if by_word else r"(?s:.+)").findall
+        self.short = ShortWords(self.ids, self.scores)
         self.known: dict[str, tuple[int, ...]] = {}
 
     def merge(self, string: str) -> tuple[int, ...]:
@@ -83,7 +150,11 @@ class Merger:
         if len(self.known) + len(new) > REMEMBERED:
             self.known = {}
             new = list(strings)
-        self.known |= {s: self.merge(s) for s in new}
+        short = [s for s in new if self.short.take(s)]
+        for start in range(0, len(short), WORDS_AT_ONCE):
+            words = short[start : start + WORDS_AT_ONCE]
+            self.known.update(zip(words, self.short.merge(words), strict=True))
+        self.known |= {s: self.merge(s) for s in new if s not in self.known}
         # The library puts a space before what it encodes, unless that is nothing.
         whole = [s for s in new if s[0] == SPACE and len(s) > 1]
         for string, ids in zip(whole, self.library.encode([s[1:] for s in whole], num_threads=1), strict=True):
