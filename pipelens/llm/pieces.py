@@ -47,13 +47,13 @@ class ShortWords:
             if piece[:cut] in number and piece[cut:] in number
         }
         self.pairs = np.array([*sorted(joined), np.iinfo(np.int64).max])
-        self.joined = np.array([*(joined[pair] for pair in self.pairs[:-1].tolist()), 0])
+        self.joined = np.array([*(joined[pair] for pair in self.pairs[:-1].tolist()), 0], dtype=np.int32)
         self.ids = np.array([0, *map(ids.__getitem__, pieces)])
         # Equal scores share a rank; no symbol ranks last.
         ranks = np.unique([-scores[piece] for piece in pieces], return_inverse=True)[1]
-        self.ranks = np.array([len(pieces), *ranks])
+        self.ranks = np.array([len(pieces), *ranks], dtype=np.int32)
         self.characters = frozenset(piece for piece in pieces if len(piece) == 1)
-        self.number = np.zeros(0x110000, dtype=np.int64)
+        self.number = np.zeros(0x110000, dtype=np.int32)
         for character in self.characters:
             self.number[ord(character)] = number[character]
 
@@ -62,14 +62,14 @@ class ShortWords:
 
     def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The symbols that pairs merge into."""
-        pairs = left * self.base + right
+        pairs = left.astype(np.int64) * self.base + right
         at = np.searchsorted(self.pairs, pairs)
         return np.where(self.pairs[at] == pairs, self.joined[at], 0)
 
     def merge(self, words: list[str]) -> list[tuple[int, ...]]:
         """The ids of each word; row k + 1 of a matrix is for the words' character k."""
         codes = np.array(words).view(np.uint32).reshape(len(words), -1).T
-        rows, width = np.arange(len(codes) + 2)[:, None], len(codes) + 2
+        rows, width = np.arange(len(codes) + 2, dtype=np.int32)[:, None], len(codes) + 2
         symbols = np.pad(self.number[codes], ((1, 1), (0, 0)))
         pairs = np.zeros_like(symbols)
         pairs[:-1] = self.join(symbols[:-1], symbols[1:])
@@ -150,7 +150,8 @@ class Merger:
         if len(self.known) + len(new) > REMEMBERED:
             self.known = {}
             new = list(strings)
-        short = [s for s in new if self.short.take(s)]
+        # Words of one length fill a matrix best.
+        short = sorted(filter(self.short.take, new), key=len)
         for start in range(0, len(short), WORDS_AT_ONCE):
             words = short[start : start + WORDS_AT_ONCE]
             self.known.update(zip(words, self.short.merge(words), strict=True))
