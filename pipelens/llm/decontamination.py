@@ -3,7 +3,7 @@
 A mask selects some of the next few words and ignores the others.  The words it
 selects are hashed at every position of the benchmark items and of the texts.
 Equal hashes place an item over a text, and comparing all of the item's words
-there decides.
+there decides: either most of them agree, or a long enough stretch does.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ MASKS = ("110101001", "1100100011", "11101100")
 SPAN = max(map(len, MASKS))
 # Hashes of benchmark items that are sent to every executor at a time.
 HASHES_AT_ONCE = 1_000_000
+# This many words in a stretch of an item are a leak, however long the item is.
+STRETCH_WORDS = 8
 
 
 def _masked_hashes(rows: DataFrame, keep: list[str]) -> DataFrame:
@@ -36,13 +38,29 @@ def _masked_hashes(rows: DataFrame, keep: list[str]) -> DataFrame:
     return positions.select(*keep, "at", F.explode(hashes).alias("hash")).filter("hash is not null")
 
 
-def benchmark_passages(docs: DataFrame, items: DataFrame, min_share: float = 0.8) -> DataFrame:
-    """One row for each document and benchmark item that it holds.
+def _longest_stretch(equal: Column, min_share: float) -> Column:
+    """The most equal words in a stretch that goes on while at least ``min_share`` of its words are equal."""
+    def step(state: Column, same: Column) -> Column:
+        score = state["score"] + F.when(same, 1 - min_share).otherwise(-min_share)
+        words = F.when(score < -1e-9, 0).otherwise(state["words"] + same.cast("int"))
+        return F.struct(
+            F.greatest(score, F.lit(0.0)).alias("score"), words.alias("words"), F.greatest(state["most"], words).alias("most")
+        )
+
+    start = F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("words"), F.lit(0).alias("most"))
+    return F.aggregate(equal, start, step)["most"]
+
+
+def benchmark_passages(
+    docs: DataFrame, items: DataFrame, min_share: float = 0.8, stretch_words: int = STRETCH_WORDS
+) -> DataFrame:
+    """One row for each document and benchmark item that it holds, whole or in part.
 
     Columns are ``doc_id``, ``item_id``, ``start`` (the text's word where the item
     begins; negative if its beginning is cut off), ``same_words`` and
     ``item_words``.  An item is held if at least ``min_share`` of its words stand in
-    place, whatever their case.  Items without an id, and those shorter than the
+    place, whatever their case, or ``stretch_words`` of them in a stretch of which
+    that share agrees.  Items without an id, and those shorter than the
     shortest mask, are never found; null and empty texts hold nothing.
     """
     words = split_words(F.lower("text"))
@@ -67,11 +85,15 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, min_share: float = 0.8
 
     placed = reduce(DataFrame.unionByName, map(hits, range(blocks)))
     beside = F.slice("words", F.greatest(-F.col("start"), F.lit(0)) + 1, F.size("passage"))
-    same = F.size(F.filter(F.zip_with("passage", beside, lambda a, b: a == b), lambda equal: equal))
+    equal = F.zip_with("passage", beside, lambda a, b: a == b)
     return (
         placed.join(items.select("item_id", "item_words", "words"), ["item_id", "item_words"])
-        .withColumn("same_words", same)
-        .filter(F.col("same_words") >= min_share * F.col("item_words"))
+        .withColumn("equal", equal)
+        .withColumn("same_words", F.size(F.filter("equal", lambda same: same)))
+        .filter(
+            (F.col("same_words") >= min_share * F.col("item_words"))
+            | (_longest_stretch(F.col("equal"), min_share) >= stretch_words)
+        )
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct("same_words", -F.col("start"), "item_words")).alias("best"))
         .select("doc_id", "item_id", (-F.col("best.col2")).alias("start"), "best.same_words", "best.item_words")

@@ -24,7 +24,7 @@ def test_finds_changed_passages(spark):
                 expected[k] = (item, at)
         texts.append((k, "\n ".join(words).title()))
     texts += [(400, None), (401, ""), (402, " ".join(items[0][2:])), (403, " ".join(items[0][: len(items[0]) // 2]))]
-    expected[402] = (0, -2)
+    expected[402], expected[403] = (0, -2), (0, 0)
     docs = spark.createDataFrame([(*t, 1) for t in texts], "doc_id long, text string, hash int")
     bench = spark.createDataFrame(
         [(k, " ".join(w)) for k, w in enumerate(items)] + [(0, " ".join(items[0])), (90, None), (None, "x"), (91, "a b")],
@@ -36,6 +36,21 @@ def test_finds_changed_passages(spark):
     assert benchmark_passages(docs.limit(0), bench).count() == 0
 
 
+def test_finds_parts_of_items(spark):
+    rng = random.Random(11)
+    long, short, around = made_up_words(rng, 1000), made_up_words(rng, 16), made_up_words(rng, 50)
+    texts = [
+        [*around, *long[150:850], *around],
+        [*around, *short[:8], "inserted", *short[8:], *around],
+        [*around, *short[:7], *around, *short[9:], *around],  # only a few words at a time
+        around,
+    ]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(0, " ".join(long)), (1, " ".join(short))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.same_words) for r in benchmark_passages(docs, bench).collect()}
+    assert found == {(0, 0, 700), (1, 1, 8)}
+
+
 def test_blocks_of_hashes_give_the_same(spark, monkeypatch):
     rng = random.Random(10)
     items = [made_up_words(rng, 20) for _ in range(5)]
