@@ -22,10 +22,8 @@ HEX_KEY = "[0-9a-f]{32,}"
 KINDS = ("assign", "access", "hex", "random")
 
 TOKEN = "[A-Za-z0-9+/_=-]"
-# Tokens from this length on train the model of ordinary identifiers.
+# Tokens from this length on are judged, and train the model of ordinary identifiers.
 IDENTIFIER_CHARS = 12
-# Tokens from this length on are judged.
-SECRET_CHARS = 20
 # How many tokens there are for one secret.
 TOKENS_PER_SECRET = 100_000
 # The characters of a token lie between these two.
@@ -109,7 +107,7 @@ def train_ratios(samples: DataFrame) -> list[float]:
 def random_spans(text: Column, ratios: list[float], known: Column) -> Column:
     """Spans of tokens that look random and overlap no ``known`` span."""
     table = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
-    tokens = _spans(text, TOKEN + "{%d,}" % SECRET_CHARS, len(KINDS) - 1)
+    tokens = _spans(text, TOKEN + "{%d,}" % IDENTIFIER_CHARS, len(KINDS) - 1)
 
     def follow(state: Column, char: Column) -> Column:
         code = F.ascii(char) - FIRST_CHAR

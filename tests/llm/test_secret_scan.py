@@ -51,6 +51,21 @@ def test_random_strings_are_told_from_identifiers(spark):
     assert len(hits) >= 295
 
 
+def test_short_random_strings_are_found(spark):
+    rng = random.Random(9)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    parts = ["read", "write", "user", "name", "table", "count", "value", "index", "order", "total", "first", "last"]
+    name = lambda: "_".join(rng.choices(parts, k=3))
+    key = lambda n: "".join(rng.choices(letters, k=n))  # made up
+    samples = [(name(), False) for _ in range(3000)] + [(key(32), True) for _ in range(2000)]
+    ratios = train_ratios(spark.createDataFrame(samples, "string string, is_random boolean"))
+    texts = [f"see {name()} and" for _ in range(300)] + [f"see {key(rng.randint(16, 19))} and" for _ in range(300)]
+    found = find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ratios)
+    hits = {r.doc_id for r in found.filter(F.size("secrets") > 0).select("doc_id").collect()}
+    assert not [k for k in hits if k < 300]
+    assert len(hits) >= 225
+
+
 def test_samples_come_from_known_formats(spark):
     docs = spark.createDataFrame([("id " + "0a" * 16,), ("an_ordinary_name",), (None,)], "text string")
     rows = {(r.string, r.is_random) for r in labelled_strings(docs).collect()}
