@@ -26,19 +26,25 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 
-def lookup(deals: DataFrame, dim: DataFrame, key: str, attrs: Sequence[str], dim_key: str | None = None) -> DataFrame:
+def lookup(
+    deals: DataFrame,
+    dim: DataFrame,
+    key: str,
+    attrs: Sequence[str],
+    dim_key: str | None = None,
+    skip_blank: bool = False,
+) -> DataFrame:
     """Many-to-one left join that keeps every row of ``deals``.
 
     ``dim`` must have unique keys (the load jobs guarantee it), so no row is
-    repeated.  NULL keys never match, nor does the account '', which stands for
-    no account.  The join strategy is left to
+    repeated.  NULL keys never match; with ``skip_blank`` the key '' doesn't either,
+    for reports in which it stands for no account.  The join strategy is left to
     Spark: the dimension is broadcast when its measured size is under the
     broadcast threshold, otherwise both sides are shuffled on the key and
     adaptive execution splits a skewed key such as one very large account.
     """
-    dim_key = dim_key or key
-    if dim_key == "account":
-        dim = dim.filter(F.col("account") != F.lit(""))
-    right = dim.select(F.col(dim_key).alias("__lookup_key"), *attrs)
+    right = dim.select(F.col(dim_key or key).alias("__lookup_key"), *attrs)
+    if skip_blank:
+        right = right.filter(F.col("__lookup_key") != F.lit(""))
     joined = deals.join(right, deals[key] == right["__lookup_key"], "left")
     return joined.drop("__lookup_key")

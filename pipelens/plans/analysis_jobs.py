@@ -4,8 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pipelens.plans import accounts, feed_history, pipeline, products, tables, targets, teams
-from pipelens.sources import exports
+from pipelens.plans import (
+    accounts,
+    customer_timing,
+    feed_history,
+    forecasts,
+    names,
+    pipeline,
+    products,
+    recommendations,
+    sketches,
+    tables,
+    targets,
+    teams,
+)
+from pipelens.plans.refresh import DEFAULT_NAMESPACE, default_root
+from pipelens.sources import exports, warehouse
 
 
 def account_health_summary_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +121,7 @@ def price_realization_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_pair_accounts_job(spark: SparkSession, folder: str) -> DataFrame:
-    return products.product_pair_accounts(tables.deals_only(spark, folder))
+    return recommendations.product_pair_accounts(tables.deals_only(spark, folder))
 
 
 def approx_distinct_accounts_by_agent_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,3 +188,57 @@ def deal_slippage_job(spark: SparkSession, folder: str) -> DataFrame:
 def manager_pipeline_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
     t = tables.from_exports(spark, folder)
     return targets.manager_pipeline_coverage(t.deals, t.products, t.teams)
+
+
+def account_rfm_segments_job(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.account_rfm_segments(tables.deals_only(spark, folder))
+
+
+def standardize_deal_names_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the deals table by one with all names in their listed spelling."""
+    t = tables.from_exports(spark, folder)
+    standard = names.standardize_names(t.deals, t.accounts, t.products, t.teams)
+    return warehouse.publish(spark, standard, DEFAULT_NAMESPACE, "deals", default_root(spark))
+
+
+def suggest_account_matches_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables.from_exports(spark, folder)
+    return names.suggest_account_matches(t.deals, t.accounts)
+
+
+def deal_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the history table by one built from all exports."""
+    history = feed_history.deal_history(exports.read_deal_feed(spark, folder))
+    return warehouse.publish(spark, history, DEFAULT_NAMESPACE, "deal_history", default_root(spark))
+
+
+def recommend_next_products_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables.from_exports(spark, folder)
+    return recommendations.recommend_next_products(t.deals, t.products)
+
+
+def forecast_accuracy_job(spark: SparkSession, folder: str) -> DataFrame:
+    expected = spark.read.parquet(exports.export_path(folder, "close_forecasts"))
+    return forecasts.forecast_accuracy(tables.deals_only(spark, folder), expected)
+
+
+def expected_revenue_by_close_month_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables.from_exports(spark, folder)
+    expected = spark.read.parquet(exports.export_path(folder, "close_forecasts"))
+    return forecasts.expected_revenue_by_close_month(t.deals, t.products, expected)
+
+
+def time_to_win_curve_job(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_timing.time_to_win_curve(tables.deals_only(spark, folder))
+
+
+def purchase_sequences_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables.from_exports(spark, folder)
+    return customer_timing.purchase_sequences(t.deals, t.products)
+
+
+def monthly_value_sketches_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store each month's summary, then answer every range of months from the stored ones."""
+    summaries = sketches.monthly_value_sketches(tables.deals_only(spark, folder))
+    stored = warehouse.publish(spark, summaries, DEFAULT_NAMESPACE, "monthly_value_sketches", default_root(spark))
+    return sketches.value_ranges(stored)

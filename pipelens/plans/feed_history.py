@@ -97,6 +97,22 @@ def stage_dwell_time(feed: DataFrame) -> DataFrame:
     )
 
 
+def deal_history(feed: DataFrame) -> DataFrame:
+    """Every state a deal was exported in, with the time from which and until which it held.
+
+    Consecutive exports that agree in all columns form one period; ``Valid_To`` is the
+    start of the deal's next period, NULL for its last.  A deal's periods leave no gap.
+    Copies are collapsed map-side, so a replayed deal sends one row per export to its window.
+    """
+    state = F.struct(*[F.col(c) for c in feed.columns if c not in ("opportunity_id", "extract_ts")])
+    of_deal = Window.partitionBy("opportunity_id").orderBy("extract_ts")
+    exported = feed.distinct().withColumn("__before", F.lag(state).over(of_deal))
+    starts = exported.filter(F.col("__before").isNull() | ~state.eqNullSafe(F.col("__before"))).drop("__before")
+    return starts.withColumnRenamed("extract_ts", "Valid_From").withColumn(
+        "Valid_To", F.lead("Valid_From").over(Window.partitionBy("opportunity_id").orderBy("Valid_From"))
+    )
+
+
 def late_arrivals(feed: DataFrame) -> DataFrame:
     """Per export month: current deals, those arriving over 7 and 30 days after their last date, and the worst delay."""
     checked = loading.checked_current_rows(feed).filter(F.size("__problems") == 0)

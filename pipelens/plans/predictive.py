@@ -38,7 +38,7 @@ NUMERIC = ["log_price", "log_revenue", "log_employees", "company_age"]
 
 def deal_features(deals: DataFrame, accounts: DataFrame, products: DataFrame, teams: DataFrame) -> DataFrame:
     """Deals with the attributes a model may use while the deal is open."""
-    wide = lookup(deals, accounts, "account", ["sector", "revenue", "employees", "year_established"])
+    wide = lookup(deals, accounts, "account", ["sector", "revenue", "employees", "year_established"], skip_blank=True)
     wide = lookup(wide, products, "product", ["series", "sales_price"])
     wide = lookup(wide, teams, "sales_agent", ["manager", "regional_office"])
     return wide.select(

@@ -91,7 +91,7 @@ def sector_performance(deals: DataFrame, accounts: DataFrame) -> DataFrame:
         count_where(is_won()).alias("__wins"),
         F.sum("close_value").alias("__cv"),
     )
-    with_sector = lookup(per_account, accounts, "account", ["sector"])
+    with_sector = lookup(per_account, accounts, "account", ["sector"], skip_blank=True)
     sectors = with_sector.groupBy(F.col("sector").alias("Sector")).agg(
         F.sum("__n").alias("__n"),
         F.sum("__wins").alias("__wins"),

@@ -13,7 +13,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        # Sums of doubles depend on their order, in about the twelfth digit.
+        return round(v, 6) if abs(v) < 1e6 else float(f"{v:.11g}")
     if isinstance(v, Decimal):
         return Decimal(v).normalize() if v == v else "nan"
     if isinstance(v, dt.datetime):

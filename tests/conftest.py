@@ -6,7 +6,7 @@ import pytest
 
 from pipelens.session import build_session
 
-TABLES = ("deal_feed", "accounts", "products", "sales_teams")
+TABLES = ("deal_feed", "accounts", "products", "sales_teams", "quotas", "close_forecasts")
 
 
 def data_root() -> str:

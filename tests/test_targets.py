@@ -97,4 +97,11 @@ def test_blank_keys(spark):
     left = spark.createDataFrame([("", "")], "product string, account string")
     right = spark.createDataFrame([("", "", 1)], "product string, account string, x int")
     assert lookup(left, right, "product", ["x"]).first().x == 1
-    assert lookup(left, right, "account", ["x"]).first().x is None
+    assert lookup(left, right, "account", ["x"], skip_blank=True).first().x is None
+
+
+def test_an_account_with_a_blank_name(spark):
+    won = spark.createDataFrame([("1", "Ann", "P", "", "Won", None, None, D("5"))], schemas.DEALS)
+    accounts = spark.createDataFrame([("", "tech", None, None, None, None, None)], schemas.ACCOUNTS)
+    assert [r.Sector for r in reports.top_accounts(won, accounts).collect()] == ["tech"]
+    assert [r.Sector for r in reports.sector_performance(won, accounts).collect()] == [None]
