@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pipelens.schemas import MONEY
+from pipelens.schemas import MONEY, PRICE
 
 # Characters trimmed from the raw date and amount fields.
 PADDING = " \t"
@@ -14,6 +14,9 @@ PADDING = " \t"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A plain decimal: optional minus, 1 to 8 digits, optionally a point and 1 or 2 digits.
 AMOUNT_TEXT = r"^-?[0-9]{1,8}(\.[0-9]{1,2})?\z"
+# The same with up to 16 digits before the point, and a whole number.
+PRICE_TEXT = r"^-?[0-9]{1,16}(\.[0-9]{1,2})?\z"
+WHOLE_TEXT = r"^-?[0-9]+\z"
 
 
 def trim_padding(c: Column) -> Column:
@@ -40,6 +43,16 @@ def parse_amount(text: Column) -> Column:
     return F.when(text.rlike(AMOUNT_TEXT), text.try_cast(MONEY))
 
 
+def parse_price(text: Column) -> Column:
+    """A decimal(18,2) price or revenue, NULL when the text is not a plain decimal that fits."""
+    return F.when(text.rlike(PRICE_TEXT), text.try_cast(PRICE))
+
+
+def parse_whole(text: Column) -> Column:
+    """An int, NULL when the text is not a whole number that fits."""
+    return F.when(text.rlike(WHOLE_TEXT), text.try_cast("int"))
+
+
 def too_long(c: Column, limit: int) -> Column:
     """True when the text is longer than ``limit`` characters (NULL passes)."""
     return F.coalesce(F.length(c) > limit, F.lit(False))

@@ -98,27 +98,34 @@ def deals_from_feed(feed: DataFrame) -> DataFrame:
     return load_deals(feed).kept
 
 
-def checked_single_rows(feed: DataFrame) -> DataFrame:
-    """Rows of an export without export times, with ``__problems``.
+def checked_single_rows(records: DataFrame) -> DataFrame:
+    """Records of an export without export times, with ``__problems`` and ``copies``.
 
-    Nothing tells which of several differing rows with one id is current, so all of
-    them are rejected.  Exact repeats count once.
+    Nothing tells which of several differing records with one id is current, so all of
+    them are rejected.  Exact repeats count once.  Records come with ``malformed`` and
+    ``record``, as the CSV reader gives them.
     """
-    distinct = feed.distinct()
+    distinct = records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("copies"))
     rows_for_id = F.count(F.lit(1)).over(Window.partitionBy("opportunity_id"))
-    repeated = F.when(
-        F.col("__rows_for_id") > 1,
-        F.struct(F.lit("opportunity_id").alias("column_name"), F.lit("repeated_key").alias("reason")),
-    )
     counted = distinct.withColumn("__rows_for_id", rows_for_id)
-    problems = F.concat(feed_problems(counted), F.array_compact(F.array(repeated)))
-    return counted.withColumn("__problems", problems).drop("__rows_for_id")
+
+    def problem(condition: Column, column: str, reason: str) -> Column:
+        return F.when(condition, F.struct(F.lit(column).alias("column_name"), F.lit(reason).alias("reason")))
+
+    more = F.array_compact(
+        F.array(
+            problem(F.col("__rows_for_id") > 1, "opportunity_id", "repeated_key"),
+            problem(F.col("malformed") == schemas.FIELD_COUNT, "record", schemas.FIELD_COUNT),
+        )
+    )
+    return counted.withColumn("__problems", F.concat(feed_problems(counted), more)).drop("__rows_for_id")
 
 
 def validated_for_write(checked: DataFrame, repairs: dict[str, str] | None = None) -> DataFrame:
     """Typed checked rows plus raw text and reasons, with ``status`` 'kept' or 'rejected'.
 
-    Written once, split by status into the deals table and its quarantine.
+    Written once, split by status into the deals table and its quarantine.  Records of a
+    CSV export keep their ``malformed`` reason, text and number of copies.
     """
     ok = F.size("__problems") == 0
     raw = [F.col(c).alias(f"raw_{c}") for c in ("engage_date", "close_date", "close_value")]
@@ -126,6 +133,7 @@ def validated_for_write(checked: DataFrame, repairs: dict[str, str] | None = Non
         *typed_deal_columns(repairs),
         *raw,
         F.col("extract_ts"),
+        *[F.col(c) for c in ("malformed", "record", "copies") if c in checked.columns],
         F.when(~ok, F.transform("__problems", lambda p: F.concat(p["column_name"], F.lit(":"), p["reason"]))).alias(
             "reasons"
         ),
@@ -158,6 +166,19 @@ def checked_dimension(raw: DataFrame, table: str) -> DataFrame:
     return checked.withColumn("reasons", dimension_checks(table, checked)).drop("__rows_for_key")
 
 
+def checked_csv_dimension(records: DataFrame, table: str) -> DataFrame:
+    """As ``checked_dimension`` for the records of a CSV export.
+
+    Malformed records are set apart first, with their reason and text; the sound ones
+    are checked as if they were the whole export.
+    """
+    cols = [f.name for f in schemas.DIMENSION_SCHEMAS[table].fields]
+    sound = checked_dimension(records.filter(F.col("malformed").isNull()), table)
+    broken = records.filter(F.col("malformed").isNotNull()).groupBy(*cols, "malformed", "record")
+    rejected = broken.agg(F.count(F.lit(1)).alias("copies")).withColumn("reasons", F.array("malformed"))
+    return sound.unionByName(rejected, allowMissingColumns=True)
+
+
 def load_dimension(raw: DataFrame, table: str) -> LoadResult:
     """Keep rows whose key is unique once exact repeats collapse and whose text fits.
 

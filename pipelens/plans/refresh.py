@@ -9,6 +9,7 @@ they were; a rerun on the same input gives the same rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,11 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 from pipelens import schemas
 from pipelens.plans import loading, reports, tables
 from pipelens.plans.enrich import enrich_deals
-from pipelens.session import work_folder
 from pipelens.sources import exports, warehouse
 from pipelens.sources.csv_exports import load_csv_exports
 
 DEFAULT_NAMESPACE = "sales"
+LOADED_TABLES = ("accounts", "products", "sales_teams", "deals")
 
 DEAL_QUARANTINE = StructType(
     [
@@ -35,6 +36,9 @@ DEAL_QUARANTINE = StructType(
         StructField("raw_close_date", StringType()),
         StructField("raw_close_value", StringType()),
         StructField("extract_ts", TimestampType()),
+        StructField("malformed", StringType()),
+        StructField("record", StringType()),
+        StructField("copies", LongType()),
         StructField("reasons", ArrayType(StringType())),
     ]
 )
@@ -43,13 +47,18 @@ DEAL_QUARANTINE = StructType(
 def dimension_quarantine_schema(table: str) -> StructType:
     base = schemas.DIMENSION_SCHEMAS[table]
     return StructType(
-        list(base.fields) + [StructField("copies", LongType()), StructField("reasons", ArrayType(StringType()))]
+        [
+            *base.fields,
+            StructField("malformed", StringType()),
+            StructField("record", StringType()),
+            StructField("copies", LongType()),
+            StructField("reasons", ArrayType(StringType())),
+        ]
     )
 
 
-def publish_dimension(spark: SparkSession, raw: DataFrame, table: str, namespace: str, root: str) -> DataFrame:
-    """Validate and publish one dimension; returns the kept table."""
-    checked = loading.checked_dimension(raw, table)
+def publish_dimension(spark: SparkSession, checked: DataFrame, table: str, namespace: str, root: str) -> DataFrame:
+    """Publish one checked dimension and its quarantine; returns the kept table."""
     both = checked.withColumn(
         "status", F.when(F.size("reasons") == 0, F.lit("kept")).otherwise(F.lit("rejected"))
     )
@@ -83,22 +92,23 @@ def publish_deals(spark: SparkSession, checked: DataFrame, namespace: str, root:
 
 
 def default_root(spark: SparkSession) -> str:
-    """The warehouse folder under the cluster's shared checkpoint folder."""
-    return work_folder(spark, "warehouse")
+    """The folder of published tables in the session's warehouse, the same for every application."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/pipelens"
 
 
 def load_accounts(spark: SparkSession, folder: str, namespace: str = DEFAULT_NAMESPACE, root: str | None = None) -> DataFrame:
-    return publish_dimension(spark, exports.read_accounts(spark, folder), "accounts", namespace, root or default_root(spark))
+    checked = loading.checked_dimension(exports.read_accounts(spark, folder), "accounts")
+    return publish_dimension(spark, checked, "accounts", namespace, root or default_root(spark))
 
 
 def load_products(spark: SparkSession, folder: str, namespace: str = DEFAULT_NAMESPACE, root: str | None = None) -> DataFrame:
-    return publish_dimension(spark, exports.read_products(spark, folder), "products", namespace, root or default_root(spark))
+    checked = loading.checked_dimension(exports.read_products(spark, folder), "products")
+    return publish_dimension(spark, checked, "products", namespace, root or default_root(spark))
 
 
 def load_sales_teams(spark: SparkSession, folder: str, namespace: str = DEFAULT_NAMESPACE, root: str | None = None) -> DataFrame:
-    return publish_dimension(
-        spark, exports.read_sales_teams(spark, folder), "sales_teams", namespace, root or default_root(spark)
-    )
+    checked = loading.checked_dimension(exports.read_sales_teams(spark, folder), "sales_teams")
+    return publish_dimension(spark, checked, "sales_teams", namespace, root or default_root(spark))
 
 
 def load_deals(spark: SparkSession, folder: str, namespace: str = DEFAULT_NAMESPACE, root: str | None = None) -> DataFrame:
@@ -107,10 +117,10 @@ def load_deals(spark: SparkSession, folder: str, namespace: str = DEFAULT_NAMESP
     )
 
 
-def load_summary(spark: SparkSession, namespace: str) -> DataFrame:
-    """Loaded and rejected rows of each of the four tables."""
+def load_summary(spark: SparkSession, namespace: str, loaded: Sequence[str] = LOADED_TABLES) -> DataFrame:
+    """Loaded and rejected rows of each table."""
     parts = []
-    for table in ("accounts", "products", "sales_teams", "deals"):
+    for table in loaded:
         kept = warehouse.scan_table(spark, namespace, table).agg(F.count(F.lit(1)).alias("loaded_rows"))
         copies = F.lit(1) if table == "deals" else F.col("copies")
         rejected = warehouse.scan_table(spark, namespace, f"{table}_quarantine").agg(
@@ -120,6 +130,17 @@ def load_summary(spark: SparkSession, namespace: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def malformed_records(spark: SparkSession, namespace: str, loaded: Sequence[str] = LOADED_TABLES) -> DataFrame:
+    """Damaged CSV records that the last load set aside, counted by table, first field and reason."""
+    parts = []
+    for table in loaded:
+        rows = warehouse.scan_table(spark, namespace, f"{table}_quarantine").filter(F.col("malformed").isNotNull())
+        key = F.col(schemas.KEYS[table]).alias("record_key")
+        parts.append(rows.select(F.lit(table).alias("table_name"), key, F.col("malformed").alias("reason"), "copies"))
+    found = reduce(DataFrame.unionByName, parts)
+    return found.groupBy("table_name", "record_key", "reason").agg(F.sum("copies").alias("Records"))
+
+
 def full_refresh(spark: SparkSession, folder: str, namespace: str = DEFAULT_NAMESPACE, root: str | None = None) -> DataFrame:
     """Define the tables, run the four loads, and report kept and rejected rows per table."""
     root = root or default_root(spark)
@@ -132,24 +153,31 @@ def full_refresh(spark: SparkSession, folder: str, namespace: str = DEFAULT_NAME
 
 
 def load_tables_from_csv(
-    spark: SparkSession, folder: str, namespace: str = DEFAULT_NAMESPACE, root: str | None = None
+    spark: SparkSession,
+    folder: str,
+    namespace: str = DEFAULT_NAMESPACE,
+    root: str | None = None,
+    loaded: Sequence[str] = LOADED_TABLES,
 ) -> DataFrame:
-    """Load the four CSV exports of a folder into the four tables, and report records
-    read, kept and rejected per table.
+    """Load the CSV exports of a folder into their tables, and report records read, kept
+    and rejected per table.
 
-    All exports are read to the end before the first table changes.
+    All exports are read to the end before the first table changes.  Damaged records go
+    to the quarantine tables with their text and reason; the others load.
     """
     root = root or default_root(spark)
-    found = load_csv_exports(spark, folder, multiline=True)
-    named = {("deals" if name == "sales_pipeline" else name): df for name, df in found.items()}
-    counts = [(name, df.count()) for name, df in named.items()]
+    files = {table: "sales_pipeline" if table == "deals" else table for table in loaded}
+    found = load_csv_exports(spark, folder, multiline=True, names=tuple(files.values()))
+    # Counting alone would not parse the fields.
+    counts = [(table, found[name].agg(F.count(F.struct("*"))).first()[0]) for table, name in files.items()]
     warehouse.define_tables(spark, namespace, root)
-    deals = named.pop("deals")
-    for table, raw in named.items():
-        publish_dimension(spark, raw, table, namespace, root)
-    publish_deals(spark, loading.checked_single_rows(deals), namespace, root)
+    for table, name in files.items():
+        if table == "deals":
+            publish_deals(spark, loading.checked_single_rows(found[name]), namespace, root)
+        else:
+            publish_dimension(spark, loading.checked_csv_dimension(found[name], table), table, namespace, root)
     read = spark.createDataFrame(counts, "table_name string, csv_rows long")
-    return read.join(load_summary(spark, namespace), "table_name")
+    return read.join(load_summary(spark, namespace, loaded), "table_name")
 
 
 def publish_enriched_deals(spark: SparkSession, sales: tables.SalesTables, namespace: str, root: str) -> DataFrame:

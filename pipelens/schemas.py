@@ -110,4 +110,7 @@ OPEN_STAGES = (ENGAGING, PROSPECTING)
 # Product-name repair applied to the feed: raw name -> catalogue name.
 PRODUCT_REPAIRS = {"GTXPro": "GTX Pro"}
 
+# The problem of a CSV record with too few or too many fields.
+FIELD_COUNT = "field_count"
+
 DIMENSION_SCHEMAS = {"accounts": ACCOUNTS, "products": PRODUCTS, "sales_teams": SALES_TEAMS}

@@ -51,14 +51,27 @@ def table_exists(spark: SparkSession, namespace: str, table: str) -> bool:
 
 
 def point_table(spark: SparkSession, namespace: str, table: str, path: str, schema: StructType) -> None:
-    """Create the table at ``path`` or repoint it there."""
-    name = qualified(namespace, table)
+    """Create the table at ``path`` or repoint it there.
+
+    A table with other columns than before gets a new catalog entry.  The entries made
+    here only point at snapshots, so dropping one deletes no file; any other table of
+    that name is left alone, with an error.
+    """
+    name, plain = qualified(namespace, table), f"{namespace}.{table}"
     if table_exists(spark, namespace, table):
-        escaped = path.replace("'", "\\'")
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{escaped}'")
-        spark.catalog.refreshTable(f"{namespace}.{table}")
-    else:
-        spark.catalog.createTable(f"{namespace}.{table}", path=path, source="parquet", schema=schema)
+        if _columns(spark.table(plain).schema) == _columns(schema):
+            escaped = path.replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{escaped}'")
+            spark.catalog.refreshTable(plain)
+            return
+        if spark.catalog.getTable(plain).tableType != "EXTERNAL":
+            raise ValueError(f"{plain} was not published by a load job")
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(plain, path=path, source="parquet", schema=schema)
+
+
+def _columns(schema: StructType) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
 def define_tables(spark: SparkSession, namespace: str, root: str) -> list[str]:

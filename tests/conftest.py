@@ -19,10 +19,11 @@ def scale_folder(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", shuffle_partitions=8)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    session = build_session("local[8]", shuffle_partitions=8, **{"spark.sql.warehouse.dir": f"{folder}/warehouse"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        session.sparkContext.setCheckpointDir(f"{folder}/checkpoints")
     yield session
 
 
