@@ -21,11 +21,11 @@ def thousands(c: Column) -> Column:
     return F.format_number(F.round(c, 0), 0)
 
 
-def pct(c: Column, places: int = 2) -> Column:
-    """'84.34%' with exactly ``places`` decimals."""
-    fixed = F.round(c, places).cast(DecimalType(38, places)).cast("string")
-    return F.concat(fixed, F.lit("%"))
+def fixed(c: Column, places: int = 2, unit: str = "") -> Column:
+    """A number with exactly ``places`` decimals and its unit, such as '84.34%' or '12.50 days'."""
+    return F.concat(F.round(c, places).cast(DecimalType(38, places)).cast("string"), F.lit(unit))
 
 
-def with_suffix(c: Column, suffix: str) -> Column:
-    return F.concat(c.cast("string"), F.lit(suffix))
+def pct(c: Column, places: int = 2) -> Column:
+    """'84.34%' with exactly ``places`` decimals."""
+    return fixed(c, places, "%")
