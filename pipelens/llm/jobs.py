@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from pipelens.llm import (
     decontamination,
+    filter_audit,
+    importance,
     language_model,
     near_duplicates,
+    personal_data,
     pieces,
     quality_ranking,
     quality_rules,
@@ -151,3 +154,31 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data: counts of the kinds known by pattern, a digest of those, and all spans."""
+    docs = read_table(spark, folder, "documents")
+    found = docs.select("doc_id", personal_data.personal_spans(F.col("text")).alias("found"))
+    known = F.filter("found", lambda span: span["kind"] < personal_data.PATTERN_KINDS)
+    counts = [
+        F.size(F.filter("found", lambda span, kind=kind: span["kind"] == kind)).cast("long").alias(f"n_{name}")
+        for kind, name in enumerate(personal_data.KINDS[: personal_data.PATTERN_KINDS])
+    ]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(personal_data.describe_spans(known), 256).alias("base_sha256"),
+        personal_data.describe_spans(F.col("found")).alias("spans"),
+    )
+
+
+def draw_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its weight towards the benchmark's texts and, if drawn, its rank."""
+    drawn = importance.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def audit_document_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What each quality filter removes from each source, for every order of the filters."""
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
