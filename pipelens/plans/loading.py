@@ -15,6 +15,7 @@ functions in ``pipelens.sources.warehouse`` write them.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -94,8 +95,18 @@ def load_deals(feed: DataFrame, repairs: dict[str, str] | None = None) -> LoadRe
 
 
 def deals_from_feed(feed: DataFrame) -> DataFrame:
-    """The typed deals: what the loaded deals table holds."""
-    return load_deals(feed).kept
+    """The typed deals: what the loaded deals table holds.
+
+    Rows are typed and checked before each deal's latest is chosen, so a report shuffles
+    only the typed columns that it uses and one flag, never the raw text.
+    """
+    raw = {name: F.col(name).alias(f"__{name}") for name in (*schemas.FEED_DATE_COLUMNS, schemas.FEED_AMOUNT_COLUMN)}
+    typed = feed.select(*typed_deal_columns(), "extract_ts", F.col("product").alias("__product"), *raw.values())
+    unparsed = [blank_to_null(F.col(f"__{name}")).isNotNull() & F.col(name).isNull() for name in raw]
+    limits = schemas.TEXT_LIMITS["deals"].items()
+    long = [too_long(F.col("__product" if name == "product" else name), limit) for name, limit in limits]
+    flagged = typed.select(*schemas.DEAL_COLUMNS, "extract_ts", reduce(Column.__or__, unparsed + long).alias("__rejected"))
+    return current_feed_rows(flagged).filter(~F.col("__rejected")).select(*schemas.DEAL_COLUMNS)
 
 
 def checked_single_rows(records: DataFrame) -> DataFrame:

@@ -36,6 +36,7 @@ from pipelens.operators.joins import lookup, null_safe_join
 from pipelens.operators.ranking import rank_distributed, rank_small
 from pipelens.operators.sequence import previous_across_groups
 from pipelens.schemas import LIST_TOTAL, RATE, TOTAL
+from pipelens.session import durable
 
 CHANGE = DecimalType(38, 2)
 
@@ -97,7 +98,8 @@ def sector_performance(deals: DataFrame, accounts: DataFrame) -> DataFrame:
         F.sum("__wins").alias("__wins"),
         F.sum("__cv").cast(TOTAL).alias("Close_Value"),
     )
-    sectors = with_grand_total(sectors, "Close_Value", "__total")
+    # One row per sector, so a window without partitions is small and reads the deals only once.
+    sectors = sectors.withColumn("__total", F.sum("Close_Value").over(Window.partitionBy()))
     win_share = F.round(exact_ratio(as_decimal_count(F.col("__wins")), as_decimal_count(F.col("__n"))), 4)
     out = sectors.select(
         "Sector",
@@ -155,7 +157,8 @@ def account_monthly_change(deals: DataFrame, per_account: bool = False) -> DataF
         w = Window.partitionBy("Account").orderBy(F.col("Beginning_of_Month").asc_nulls_first())
         rows = groups.withColumn("Prev_Month_Close_Value", F.lag("Close_Value").over(w))
     else:
-        rows = previous_across_groups(groups, "Account", "Beginning_of_Month", "Close_Value", "Prev_Month_Close_Value")
+        # One row per account and month, which the ordering reads several times.
+        rows = previous_across_groups(durable(groups), "Account", "Beginning_of_Month", "Close_Value", "Prev_Month_Close_Value")
     mom = (
         F.when(F.col("Close_Value").isNull(), F.lit(0).cast(CHANGE))
         .otherwise(change_percent(F.col("Close_Value"), F.col("Prev_Month_Close_Value")))

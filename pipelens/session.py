@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: adaptive execution re-plans joins and shuffle
 # sizes at run time, and splits skewed join partitions (one account can hold a
@@ -49,6 +49,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def durable(df: DataFrame) -> DataFrame:
+    """The rows as written to the shared checkpoint folder: read several times from
+    there, they are computed once, and a lost executor costs no recomputation."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_folder(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared checkpoint root for a job's own outputs."""
     return "/".join([checkpoint_root(spark), "pipelens", *parts])
