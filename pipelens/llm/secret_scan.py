@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +23,11 @@ HEX_KEY = "[0-9a-f]{32,}"
 KINDS = ("assign", "access", "hex", "random")
 
 TOKEN = "[A-Za-z0-9+/_=-]"
-# Tokens from this length on are judged, and train the model of ordinary identifiers.
+# Tokens from this length on train the model of ordinary identifiers.
 IDENTIFIER_CHARS = 12
+# Tokens from this length on are judged.  The shorter a random string, the less its characters
+# tell: of those with 8, about half are found, with 12 four in five, with 20 nearly all.
+JUDGED_CHARS = 8
 # How many tokens there are for one secret.
 TOKENS_PER_SECRET = 100_000
 # The characters of a token lie between these two.
@@ -31,6 +35,13 @@ FIRST_CHAR, CHARS = ord("+"), ord("z") - ord("+") + 1
 
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 
+# Long texts are searched in pieces of about so many characters.  A piece ends only where
+# no secret can go on: after a character that none contains, or after a space that does
+# not stand around the sign of an assignment.
+PIECE_CHARS = 2000
+PIECE_END = r"""(?:[^A-Za-z0-9+/_.=:"'\x20-]|(?<![:=\x20])\x20(?!\x20*[:=]))"""
+PIECE = r"(?s).{%d,}?%s|(?s).+" % (PIECE_CHARS, PIECE_END)
+
 
 def _spans(text: Column, pattern: str, kind: int, long_enough=None) -> Column:
     """Start, kind and end (in characters, end exclusive) of a pattern's matches.
@@ -104,25 +115,58 @@ def train_ratios(samples: DataFrame) -> list[float]:
     return [math.log(chance(True, a, b) / chance(False, a, b)) for a in places for b in places]
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def random_spans(text: Column, ratios: list[float], known: Column) -> Column:
     """Spans of tokens that look random and overlap no ``known`` span."""
     table = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
-    tokens = _spans(text, TOKEN + "{%d,}" % IDENTIFIER_CHARS, len(KINDS) - 1)
+    pattern = TOKEN + "{%d,}" % JUDGED_CHARS
 
     def follow(state: Column, char: Column) -> Column:
         code = F.ascii(char) - FIRST_CHAR
         ratio = F.when(state["last"] >= 0, F.get(table, state["last"] * CHARS + code)).otherwise(0.0)
         return F.struct(code.alias("last"), (state["ratio"] + ratio).alias("ratio"))
 
-    def looks_random(span: Column) -> Column:
-        token = F.substring(text, span["start"] + 1, span["end"] - span["start"])
+    def looks_random(token: Column) -> Column:
         start = F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("ratio"))
         return F.aggregate(F.split(token, ""), start, follow)["ratio"] > math.log(TOKENS_PER_SECRET)
 
     def free(span: Column) -> Column:
         return ~F.exists(known, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
 
-    return F.filter(tokens, lambda span: free(span) & looks_random(span))
+    tokens = F.arrays_zip(
+        _spans(text, pattern, len(KINDS) - 1).alias("span"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("token")
+    )
+    return F.filter(tokens, lambda t: looks_random(t["token"]) & free(t["span"]))["span"]
+
+
+def pieces(text: Column) -> Column:
+    """A text in pieces that no secret crosses, each with its ``start`` and ``text``."""
+
+    def step(state: Column, piece: Column) -> Column:
+        placed = F.struct(state["at"].alias("start"), piece.alias("text"))
+        return F.struct(
+            (state["at"] + F.length(piece)).alias("at"), F.concat(state["placed"], F.array(placed)).alias("placed")
+        )
+
+    nothing = F.array().cast("array<struct<start:int,text:string>>")
+    start = F.struct(F.lit(0).alias("at"), nothing.alias("placed"))
+    whole = F.array(F.struct(F.lit(0).alias("start"), text.alias("text")))
+    cut = F.aggregate(F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)), start, step)["placed"]
+    return F.when(F.length(text) > PIECE_CHARS, cut).otherwise(whole)
+
+
+def piece_spans(text: Column, ratios: list[float]) -> Column:
+    """``known`` and ``secrets`` of one piece, as in ``find_secrets``."""
+
+    def with_random(known: Column) -> Column:
+        found = F.sort_array(F.concat(known, random_spans(text, ratios, known)))
+        return F.struct(known.alias("known"), found.alias("secrets"))
+
+    return bind(pattern_spans(text), with_random)
 
 
 def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
@@ -130,11 +174,34 @@ def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
     those with the random-looking tokens added.
 
     A span has ``start``, ``kind`` (a place in ``KINDS``) and ``end``, in characters.
-    Spans are sorted by start, then kind.  A null text has none.
+    Spans are sorted by start, then kind.  A null text has none.  Columns of ``docs``
+    with these two names are replaced.
     """
-    text = F.coalesce("text", F.lit(""))
-    known = docs.withColumn("known", pattern_spans(text))
-    return known.withColumn("secrets", F.sort_array(F.concat("known", random_spans(text, ratios, F.col("known")))))
+
+    def moved(spans: Column, by: Column) -> Column:
+        return F.transform(
+            spans,
+            lambda s: F.struct((s["start"] + by).alias("start"), s["kind"].alias("kind"), (s["end"] + by).alias("end")),
+        )
+
+    def found(piece: Column) -> Column:
+        return bind(
+            piece_spans(piece["text"], ratios),
+            lambda f: F.struct(
+                moved(f["known"], piece["start"]).alias("known"), moved(f["secrets"], piece["start"]).alias("secrets")
+            ),
+        )
+
+    searched = F.transform(pieces(F.coalesce("text", F.lit(""))), found)
+    both = bind(searched, lambda f: F.struct(F.flatten(f["known"]).alias("known"), F.flatten(f["secrets"]).alias("secrets")))
+    found_in = docs.drop("known", "secrets").withColumn("__found", both)
+    return found_in.withColumns({"known": F.col("__found.known"), "secrets": F.col("__found.secrets")}).drop("__found")
+
+
+def redact_secrets(text: Column, ratios: list[float], mark: str = "[SECRET]") -> Column:
+    """The text with every secret replaced by ``mark``, piece by piece; a null text stays null."""
+    cleaned = F.transform(pieces(text), lambda p: redact(p["text"], piece_spans(p["text"], ratios)["secrets"], mark))
+    return F.when(text.isNotNull(), F.array_join(cleaned, ""))
 
 
 def describe_spans(spans: Column) -> Column:

@@ -29,7 +29,7 @@ def plain_groups(numbers, max_bits):
 
     for a in range(len(numbers)):
         for b in range(a):
-            if bin(numbers[a] ^ numbers[b]).count("1") <= max_bits:
+            if ((numbers[a] ^ numbers[b]) % 2**64).bit_count() <= max_bits:
                 x, y = sorted((find(a), find(b)))
                 root[y] = x
     return [find(k) for k in range(len(numbers))]
@@ -56,15 +56,16 @@ def test_close_fingerprints_share_a_key():
         assert set(first) & set(second)
 
 
+@pytest.mark.parametrize("compared", [1, 3, 1000])
 @pytest.mark.parametrize("max_bits", [1, 2])
-def test_links_connect_what_brute_force_connects(spark, max_bits):
+def test_links_connect_what_brute_force_connects(spark, max_bits, compared):
     rng = random.Random(3)
-    numbers = [rng.getrandbits(63) for _ in range(60)]
+    numbers = [rng.getrandbits(64) - 2**63 for _ in range(60)]
     for _ in range(500):  # chains of small changes
         numbers.append(rng.choice(numbers) ^ sum(1 << bit for bit in rng.sample(range(63), rng.randint(1, 3))))
     numbers = sorted(set(numbers))
     fps = spark.createDataFrame([(n,) for n in numbers], "fp long")
-    roots = {r.node: r.root for r in connected_components(close_fingerprints(fps, max_bits)).collect()}
+    roots = {r.node: r.root for r in connected_components(close_fingerprints(fps, max_bits, compared)).collect()}
     assert [roots.get(n, n) for n in numbers] == [numbers[k] for k in plain_groups(numbers, max_bits)]
 
 

@@ -78,3 +78,19 @@ def test_redaction(spark):
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     found = find_secrets(docs, [0.0] * secret_scan.CHARS**2).select(redact(F.col("text"), F.col("secrets")))
     assert [r[0] for r in found.collect()] == ["é [SECRET] b [SECRET]!", "[SECRET]", "nothing", None, ""]
+
+
+def test_long_texts_are_searched_whole(spark):
+    rng = random.Random(6)
+    parts = ["word ", "a, b. ", "token : 'abcdefgh12' ", "password  =  12345678 ", "é\n", "=", " ", "AKIA" + "Z" * 12 + " ", "0f" * 16 + ";"]
+    texts = ["".join(rng.choices(parts, k=n)) for n in (300, 3000, 30_000, 30_000)] + ["x" * 5000 + "=" * 3000, "a:" * 4000]
+    docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, known string")
+    ratios = [0.0] * secret_scan.CHARS**2
+    found = find_secrets(docs, ratios)
+    rows = found.select("doc_id", describe_spans(F.col("secrets")).alias("s"), redact(F.col("text"), F.col("secrets")).alias("r"))
+    rows = {r.doc_id: (r.s, r.r) for r in rows.collect()}
+    assert {k: spans for k, (spans, _) in rows.items()} == {k: plain_spans(t) for k, t in enumerate(texts)}
+    cleaned = docs.select("doc_id", secret_scan.redact_secrets(F.col("text"), ratios).alias("r")).collect()
+    assert {r.doc_id: r.r for r in cleaned} == {k: text for k, (_, text) in rows.items()}
+    nothing = spark.createDataFrame([(None,), ("",)], "text string")
+    assert [r[0] for r in nothing.select(secret_scan.redact_secrets(F.col("text"), ratios)).collect()] == [None, ""]
