@@ -16,25 +16,44 @@ from pyspark.sql import functions as F
 
 from pipelens.llm.texts import split_words
 
-# 1 selects a word, 0 ignores it.  Each selects five.
-MASKS = ("110101001", "1100100011", "11101100")
-SPAN = max(map(len, MASKS))
+# Masks by the least number of words of the items that they are for; 1 selects a word, 0
+# ignores it.  From five words on, an item is found whichever fifth of its words is changed.
+MASKS = {
+    1: ("1",),
+    2: ("11",),
+    3: ("111",),
+    4: ("1111",),
+    5: ("1101", "1011"),
+    7: ("110011", "11101"),
+    16: ("110101001", "1100100011", "11101100"),
+}
+SPAN = max(len(mask) for masks in MASKS.values() for mask in masks)
 # Hashes of benchmark items that are sent to every executor at a time.
 HASHES_AT_ONCE = 1_000_000
 # This many words in a stretch of an item are a leak, however long the item is.
 STRETCH_WORDS = 8
 
 
-def _masked_hashes(rows: DataFrame, keep: list[str]) -> DataFrame:
-    """The ``keep`` columns, a position ``at`` in ``words`` and a ``hash`` for each mask that fits there."""
+def _mask_class(item_words: Column) -> Column:
+    """The key in ``MASKS`` for an item of so many words."""
+    return F.array_max(F.filter(F.lit([*MASKS]), lambda least: least <= item_words))
+
+
+def _masked_hashes(rows: DataFrame, keep: list[str], classes: list[int], own_class: bool = False) -> DataFrame:
+    """The ``keep`` columns, a position ``at`` in ``words`` and a ``hash`` for each mask that fits there.
+
+    Masks are those of all ``classes``, or with ``own_class`` only of the row's ``mask_class``.
+    """
+    kept = [*keep, "mask_class"] if own_class else keep
     shifted = [F.slice("words", F.lit(k + 1), F.size("words")).alias(f"w{k}") for k in range(SPAN)]
-    positions = rows.select(*keep, F.posexplode(F.arrays_zip(*shifted)).alias("at", "next"))
+    positions = rows.select(*kept, F.posexplode(F.arrays_zip(*shifted)).alias("at", "next"))
 
-    def hashed(mask: str, number: int) -> Column:
+    def hashed(mask: str, of: int) -> Column:
         chosen = [F.col(f"next.w{k}") for k, used in enumerate(mask) if used == "1"]
-        return F.when(F.col(f"next.w{len(mask) - 1}").isNotNull(), F.xxhash64(F.lit(number), *chosen))
+        fits = F.col(f"next.w{len(mask) - 1}").isNotNull()
+        return F.when(fits & (F.col("mask_class") == of) if own_class else fits, F.xxhash64(F.lit(mask), *chosen))
 
-    hashes = F.array(*(hashed(mask, number) for number, mask in enumerate(MASKS)))
+    hashes = F.array(*(hashed(mask, of) for of in classes for mask in MASKS[of]))
     return positions.select(*keep, "at", F.explode(hashes).alias("hash")).filter("hash is not null")
 
 
@@ -60,13 +79,17 @@ def benchmark_passages(
     begins; negative if its beginning is cut off), ``same_words`` and
     ``item_words``.  An item is held if at least ``min_share`` of its words stand in
     place, whatever their case, or ``stretch_words`` of them in a stretch of which
-    that share agrees.  Items without an id, and those shorter than the
-    shortest mask, are never found; null and empty texts hold nothing.
+    that share agrees.  Items of any length are found, even a single word, which may
+    stand in very many texts.  Items without an id are never found, and neither are
+    empty ones; null and empty texts hold nothing.
     """
     words = split_words(F.lower("text"))
     items = items.filter("item_id is not null").select("item_id", words.alias("words")).distinct()
     items = items.select("item_id", "words", F.size("words").alias("item_words"))
-    seeds = _masked_hashes(items, ["item_id", "item_words"]).select(
+    items = items.withColumn("mask_class", _mask_class(F.col("item_words")))
+    # Texts are hashed only by masks that some item needs.
+    classes = [r[0] for r in items.select("mask_class").distinct().collect() if r[0]] or [max(MASKS)]
+    seeds = _masked_hashes(items, ["item_id", "item_words"], sorted(classes), own_class=True).select(
         "item_id", "item_words", F.col("at").alias("item_at"), "hash"
     )
     blocks = max(1, ceil(seeds.count() / HASHES_AT_ONCE))
@@ -77,7 +100,7 @@ def benchmark_passages(
     def hits(block: int) -> DataFrame:
         some = seeds if blocks == 1 else seeds.filter(F.pmod("hash", F.lit(blocks)) == block)
         return (
-            _masked_hashes(texts, ["doc_id", "words"])
+            _masked_hashes(texts, ["doc_id", "words"], sorted(classes))
             .join(F.broadcast(some), "hash")
             .select("doc_id", "item_id", "item_words", start.alias("start"), passage.alias("passage"))
             .distinct()

@@ -60,3 +60,40 @@ def test_blocks_of_hashes_give_the_same(spark, monkeypatch):
     monkeypatch.setattr("pipelens.llm.decontamination.HASHES_AT_ONCE", 50)
     assert sorted(benchmark_passages(docs, bench).collect()) == whole
     assert len(whole) == 10
+
+
+def held(item, words, start):
+    """Whether an item whose first word would stand at ``start`` is held there, word by word."""
+    equal = [0 <= start + k < len(words) and words[start + k] == word for k, word in enumerate(item)]
+    score = stretch = most = 0
+    for k, same in enumerate(equal):
+        if 0 <= start + k < len(words):
+            score += 0.2 if same else -0.8
+            stretch = 0 if score < -1e-9 else stretch + same
+            score, most = max(score, 0), max(most, stretch)
+    return sum(equal) >= 0.8 * len(item) or most >= 8
+
+
+def test_items_of_every_length_equal_brute_force(spark):
+    rng = random.Random(12)
+    items = [made_up_words(rng, n) for n in range(1, 25) for _ in range(3)]
+    texts = []
+    for k in range(900):
+        words, copy = made_up_words(rng, rng.randint(0, 12)), [*items[k % len(items)]]
+        for at in rng.sample(range(len(copy)), rng.randint(0, len(copy) // 4)):
+            copy[at] = "changed"
+        at = rng.randint(0, len(words))
+        texts.append(words[:at] + copy + words[at:])
+    want = {
+        (t, i)
+        for t, words in enumerate(texts)
+        for i, item in enumerate(items)
+        if any(held(item, words, start) for start in range(1 - len(item), len(words)))
+    }
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_passages(docs, bench).collect()}
+    assert found <= want
+    for n in range(1, 25):
+        of_length = {pair for pair in want if len(items[pair[1]]) == n}
+        assert len(found & of_length) >= 0.9 * len(of_length) > 0, n
