@@ -1,9 +1,11 @@
 """Quality rules whose cutoffs come with a guarantee.
 
-A rule rejects a document when one of its figures exceeds a cutoff.  Cutoffs are
-chosen on labelled documents, for each stratum on its own, among those for which
-an exact binomial test shows that the rule rejects at most a given share of good
-documents.  The tests' error level is divided among all rules and
+A rule rejects a document when one of its figures exceeds a cutoff.  Labelled documents
+are divided in two.  One half suggests a cutoff for each rule and stratum.  On the other
+half all rules of a stratum are tested together: their cutoffs are lowered step by step
+towards the suggested ones, as long as an exact binomial test shows that the rules
+together reject at most a given share of good documents.  The first failure ends the
+steps, so they need no correction of their own; the error level is divided among the
 strata, so all guarantees hold together with the stated confidence.
 """
 
@@ -11,10 +13,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pipelens.llm.texts import durable, split_words
+from pipelens.llm.texts import durable, fold, split_words
 
 SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 50
@@ -108,48 +110,70 @@ def binomial_tail(hits: Column, trials: Column, rate: float) -> Column:
     return F.aggregate(steps, start, add)["total"]
 
 
-def controlled_cutoffs(holdout: DataFrame, false_rejections: float = 0.03, error: float = 0.05) -> DataFrame:
-    """``stratum``, ``rule``, ``cutoff``: the most useful safe cutoff of each rule.
-
-    ``holdout`` has the figures of labelled documents, their ``stratum`` and whether
-    they are ``good``.  With confidence ``1 - error``, no rule rejects more than
-    ``false_rejections`` of any stratum's good documents.  Cutoffs are tried from the
-    highest down, stopping at the first that fails, which needs no correction of
-    its own.  Of those that pass, the one with the fewest wrong verdicts is taken.
-    A stratum with too few good documents to show anything has no cutoffs, and its
-    rules reject nothing.
+def suggested_cutoffs(labelled: DataFrame, false_rejections: float) -> DataFrame:
+    """``stratum``, ``rule``, ``cutoff``: for each rule the one with the fewest wrong verdicts.
+
+    Only cutoffs that reject at most ``false_rejections`` of the good documents here are considered.
     """
     figures = F.array(*(F.struct(F.lit(name).alias("rule"), F.expr(value).alias("value")) for name, value in RULES.items()))
     # A document is rejected by every cutoff below its figure.
     step = F.greatest(F.lit(0), F.ceil(F.coalesce("figure.value", F.lit(0.0)) * STEPS) - 1).cast("int")
     counts = (
-        holdout.select("stratum", "good", F.explode(figures).alias("figure"))
+        labelled.select("stratum", "good", F.explode(figures).alias("figure"))
         .groupBy("stratum", F.col("figure.rule").alias("rule"), step.alias("step"))
         .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
     )
-    by_rule = counts.groupBy("stratum", "rule").agg(
-        F.sum("good").alias("trials"), F.collect_list(F.struct("step", "good", "bad")).alias("counts")
+    from_here = Window.partitionBy("stratum", "rule").orderBy(F.desc("step"))
+    rejected = counts.select(
+        "stratum",
+        "rule",
+        "step",
+        F.sum("good").over(Window.partitionBy("stratum", "rule")).alias("trials"),
+        F.sum("good").over(from_here).alias("good"),
+        F.sum("bad").over(from_here).alias("bad"),
     )
-    strata = by_rule.groupBy("rule").count().agg(F.max("count").alias("strata"))
+    # The cutoff of 1 rejects nothing.
+    best = F.max_by("step", F.struct(F.col("bad") - F.col("good"), "step"))
+    useful = (F.col("good") <= false_rejections * F.col("trials")) & (F.col("bad") > F.col("good"))
+    return rejected.filter(useful).groupBy("stratum", "rule").agg((best / STEPS).alias("cutoff"))
 
-    def rejected(kind: str) -> Column:
-        return F.aggregate(
-            F.filter("counts", lambda c: c["step"] >= F.col("step")),
-            F.lit(0).cast("long"),
-            lambda total, c: total + c[kind],
-        )
 
-    tried = (
-        by_rule.join(F.broadcast(strata))
-        .select("*", F.explode(F.sequence(F.lit(0), F.lit(STEPS))).alias("step"))
-        .select("stratum", "rule", "step", "trials", "strata", rejected("good").alias("good"), rejected("bad").alias("bad"))
+def controlled_cutoffs(holdout: DataFrame, false_rejections: float = 0.03, error: float = 0.05) -> DataFrame:
+    """``stratum``, ``rule``, ``cutoff``: useful cutoffs that are safe together.
+
+    ``holdout`` has ``doc_id``, the figures of labelled documents, their ``stratum`` and
+    whether they are ``good``.  With confidence ``1 - error``, the rules together reject
+    no more than ``false_rejections`` of any stratum's good documents.  A stratum with
+    too few good documents to show anything has no cutoffs, and its rules reject nothing.
+    """
+    half = fold(F.col("doc_id"), 2)
+    suggested = suggested_cutoffs(holdout.filter(half == 0), false_rejections)
+    limits = suggested.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("limits"))
+    tested = holdout.filter((half == 1) & F.col("good")).join(F.broadcast(limits), "stratum")
+    # How far, in steps from the suggested cutoffs up to 1, a document is still rejected by some rule.
+    excess = [
+        F.coalesce((F.expr(value) - F.col("limits")[name]) / (1 - F.col("limits")[name]), F.lit(0.0))
+        for name, value in RULES.items()
+    ]
+    reach = F.ceil(STEPS * F.greatest(F.lit(0.0), *excess)).cast("int")
+    per_reach = tested.groupBy("stratum", reach.alias("reach")).agg(F.count("*").alias("n"))
+    by_stratum = per_reach.groupBy("stratum").agg(
+        F.sum("n").alias("trials"), F.collect_list(F.struct("reach", "n")).alias("counts")
     )
-    passes = (F.col("good") <= false_rejections * F.col("trials")) & (
-        binomial_tail(F.col("good"), F.col("trials"), false_rejections) <= error / len(RULES) / F.col("strata")
+    strata = holdout.agg(F.count_distinct("stratum")).scalar()
+    steps = by_stratum.select("*", F.explode(F.sequence(F.lit(0), F.lit(STEPS - 1))).alias("step"))
+    hits = F.aggregate(
+        F.filter("counts", lambda c: c["reach"] > F.col("step")), F.lit(0).cast("long"), lambda total, c: total + c["n"]
+    )
+    tried = steps.withColumn("hits", hits)
+    passes = (F.col("hits") <= false_rejections * F.col("trials")) & (
+        binomial_tail(F.col("hits"), F.col("trials"), false_rejections) <= error / strata
+    )
+    # The lower the step, the more is rejected, so all steps that pass lie above those that fail.
+    lowest = tried.filter(passes).groupBy("stratum").agg((F.min("step") / STEPS).alias("raised"))
+    return suggested.join(F.broadcast(lowest), "stratum").select(
+        "stratum", "rule", (F.col("cutoff") + (1 - F.col("cutoff")) * F.col("raised")).alias("cutoff")
     )
-    # The more good documents a cutoff rejects, the larger its tail, so all that pass lie above those that fail.
-    best = F.max_by("step", F.struct(F.col("bad") - F.col("good"), "step"))
-    return tried.filter(passes).groupBy("stratum", "rule").agg((best / STEPS).alias("cutoff"))
 
 
 def judge_quality(
@@ -175,7 +199,7 @@ def judge_quality(
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     )
     return (
-        figures.join(limits, "stratum", "left")
+        figures.join(F.broadcast(limits), "stratum", "left")
         .withColumns({"base_failed": base_failed, "failed_rules": failed})
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
         .select(

@@ -9,7 +9,7 @@ from math import comb
 import pytest
 from pyspark.sql import functions as F
 
-from pipelens.llm.quality_rules import binomial_tail, controlled_cutoffs, judge_quality, text_figures
+from pipelens.llm.quality_rules import RULES, binomial_tail, controlled_cutoffs, judge_quality, text_figures
 
 
 def plain_figures(text):
@@ -45,7 +45,8 @@ def test_binomial_tail_is_exact(spark, hits, trials, rate):
 def figures(spark, rows):
     columns = "stratum string, good boolean, n_symbols long"
     rest = {"word_chars": 100, "n_capitals": 0, "n_dup_lines": 0, "n_lines": 1, "n_repeat_words": 0, "n_words": 10}
-    return spark.createDataFrame(rows, columns).withColumns({k: F.lit(v) for k, v in rest.items()})
+    named = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], f"doc_id long, {columns}")
+    return named.withColumns({k: F.lit(v) for k, v in rest.items()})
 
 
 def test_cutoffs_are_safe_and_useful(spark):
@@ -53,14 +54,28 @@ def test_cutoffs_are_safe_and_useful(spark):
     rows += [("fr", False, 30)] * 20
     found = {(r.stratum, r.rule): r.cutoff for r in controlled_cutoffs(figures(spark, rows)).collect()}
     assert 0.08 < found["en", "symbols"] < 0.3
-    assert found["en", "capitals"] == 1.0  # tells nothing apart, so it rejects nothing
+    assert ("en", "capitals") not in found  # tells nothing apart, so it rejects nothing
     assert not [key for key in found if key[0] == "fr"]  # too few to show anything
 
 
 def test_a_rule_that_would_reject_good_texts_is_not_used(spark):
     rows = [("en", True, 30 if k % 20 == 0 else 0) for k in range(2000)] + [("en", False, 30)] * 2000
     found = {r.rule: r.cutoff for r in controlled_cutoffs(figures(spark, rows)).collect()}
-    assert found["symbols"] >= 0.3
+    assert found.get("symbols", 1.0) >= 0.3
+
+
+def test_rules_that_reject_different_texts_are_safe_together(spark):
+    shares = ("n_symbols", "n_capitals", "n_dup_lines", "n_repeat_words")
+    # Each rule alone would reject 2.5 % of the good documents, all of them together 10 %.
+    rows = [(k, k < 8000, *(50 if (k % 40 == rule if k < 8000 else k % 4 == rule) else 0 for rule in range(4))) for k in range(12_000)]
+    holdout = spark.createDataFrame(rows, f"doc_id long, good boolean, {' long, '.join(shares)} long").withColumns(
+        {"stratum": F.lit("en"), "word_chars": F.lit(100), "n_lines": F.lit(100), "n_words": F.lit(100)}
+    )
+    cutoffs = {r.rule: r.cutoff for r in controlled_cutoffs(holdout).collect()}
+    rejected = F.lit(False)
+    for rule, cutoff in cutoffs.items():
+        rejected = rejected | (F.expr(RULES[rule]) > cutoff)
+    assert holdout.filter(F.col("good") & rejected).count() <= 0.03 * 8000
 
 
 def test_verdicts_and_odd_rows(spark):
