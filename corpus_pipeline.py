@@ -23,29 +23,38 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group, the one with the smallest id.
 
-    Of rows that repeat this id one is kept.  A document without an id stays only
-    if no other in its group has one.
+    Of rows that repeat this id one is kept, and of a group without any id one row.
     """
     groups = near_duplicates.near_duplicate_groups(docs, shingle_words=3, max_bits=2)
     chosen = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    nameless = groups.filter("component_id is null").select("fingerprint").distinct()
+    kept = docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    nameless = groups.filter("component_id is null").select("fingerprint", "group").distinct()
     if nameless.isEmpty():
-        return kept.select(docs.columns)
-    return kept.select(docs.columns).unionByName(docs.filter("doc_id is null").dropDuplicates(["text"]))
+        return kept
+    fingerprint = near_duplicates.hex_digits(near_duplicates.fingerprint(F.col("text"), shingle_words=3))
+    others = docs.filter("doc_id is null").select(F.struct("*").alias("document"), fingerprint.alias("fingerprint"))
+    others = others.join(nameless, "fingerprint").dropDuplicates(["group"]).select("document.*")
+    return kept.unionByName(others)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
-    leaks = decontamination.benchmark_passages(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop the documents that hold a benchmark item.
+
+    Texts stand for their documents here, so a document without an id is dropped like any other.
+    """
+    text = F.sha2(F.coalesce("text", F.lit("")), 256)
+    leaks = decontamination.benchmark_passages(
+        docs.select(text.alias("doc_id"), "text"), read_table(spark, folder, "benchmark")
+    )
+    leaked = leaks.select(F.col("doc_id").alias("__text")).distinct()
+    return docs.withColumn("__text", text).join(leaked, "__text", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets in the texts by a mark; all documents stay."""
     ratios = secret_scan.train_ratios(secret_scan.labelled_strings(docs))
-    found = secret_scan.find_secrets(docs.select(F.struct("*").alias("document"), "text"), ratios)
-    redacted = found.select("document", secret_scan.redact(F.col("text"), F.col("secrets")).alias("redacted"))
+    cleaned = secret_scan.redact_secrets(F.col("text"), ratios)
+    redacted = docs.select(F.struct("*").alias("document"), cleaned.alias("redacted"))
     changed = {"text": F.col("redacted")}
     if "n_chars" in docs.columns:
         length = F.length("redacted").cast(docs.schema["n_chars"].dataType)
