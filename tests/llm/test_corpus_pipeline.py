@@ -32,3 +32,18 @@ def test_stages(spark, tmp_path):
     assert "[SECRET] end" in left[83].text and left[83].n_chars == len(left[83].text)
     encoded = {r.doc_id: r.decoded for r in corpus_pipeline.run(spark, folder).collect()}
     assert encoded == {k: r.text or "" for k, r in left.items()}
+
+
+def test_documents_without_ids(spark, tmp_path):
+    rng = random.Random(2)
+    prose = lambda n=60: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    alone, with_id, item = prose(), prose(), prose(20)
+    rows = [(None, alone, 1), (None, alone, 2), (None, with_id, 3), (7, with_id, 4), (None, f"{prose()} {item}", 5), (8, prose(), 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, fingerprint int")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    found = sorted((str(r.doc_id), r.text) for r in kept.collect())
+    assert kept.columns == docs.columns
+    assert found == sorted([("None", alone), ("7", with_id), ("None", rows[4][1]), ("8", rows[5][1])])
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, kept, str(tmp_path)).collect()
+    assert sorted(r.text for r in clean) == sorted([alone, with_id, rows[5][1]])
