@@ -15,6 +15,8 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,39 +54,55 @@ class Bags:
     ends: np.ndarray
 
     @classmethod
-    def of(cls, texts: list[str]) -> Bags:
+    def of(cls, bags: pa.ChunkedArray, order: np.ndarray) -> Bags:
+        """From a column of ``text_bags``, its rows in another order."""
+        rows = bags.combine_chunks().take(pa.array(order))
+        buckets, weights = rows.field("buckets"), rows.field("weights")
+        return cls(buckets.flatten().to_numpy(), weights.flatten().to_numpy(), np.cumsum(pc.list_value_length(buckets)))
+
+    def some(self, first: int, last: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Buckets, weights and the text number of each, for a range of texts."""
+        starts = np.concatenate([[0], self.ends])
+        part = slice(starts[first], starts[last])
+        return self.buckets[part], self.weights[part], np.repeat(np.arange(last - first), np.diff(starts[first : last + 1]))
+
+
+def text_bags(text: Column) -> Column:
+    """A text as the ``buckets`` of its n-grams and their ``weights``, which add up to 1.
+
+    However long the text, there are no more of them than buckets.
+    """
+
+    @F.pandas_udf("buckets array<int>, weights array<float>")
+    def of(texts: pd.Series) -> pd.DataFrame:
         known: dict[str, list[int]] = {}
-        buckets, weights = [], []
+        rows = []
         for text in texts:
-            words, bag = Counter(split(text)), Counter()
-            for word, n in words.items():
+            bag = Counter()
+            for word, n in Counter(split(text)).items():
                 if word not in known:
                     known[word] = subwords(word)
                 for bucket in known[word]:
                     bag[bucket] += n
-            buckets.append(np.fromiter(bag.keys(), np.int32, len(bag)))
-            weights.append(np.fromiter(bag.values(), np.float32, len(bag)) / max(1, bag.total()))
-        ends = np.cumsum([len(b) for b in buckets])
-        return cls(np.concatenate(buckets), np.concatenate(weights), ends)
+            weights = np.fromiter(bag.values(), np.float32, len(bag)) / max(1, bag.total())
+            rows.append((np.fromiter(bag.keys(), np.int32, len(bag)), weights))
+        return pd.DataFrame(rows, columns=["buckets", "weights"])
 
-    def some(self, first: int, last: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Buckets, weights and the text number of each, for a range of texts."""
-        starts = np.concatenate([[0], self.ends])
-        part = slice(starts[first], starts[last])
-        return self.buckets[part], self.weights[part], np.repeat(np.arange(last - first), np.diff(starts[first : last + 1]))
+    return of(text)
 
 
-def train(texts: list[str], toxic: list[int], passes: int = 8, batch: int = 50, rate: float = 0.05) -> np.ndarray:
+def train(texts: pa.ChunkedArray, toxic: np.ndarray, passes: int = 8, batch: int = 50, rate: float = 0.05) -> np.ndarray:
     """How much each bucket in a text's average speaks for toxicity, the bias last.
 
+    ``texts`` is a column of ``text_bags``.
     Embeddings and the softmax over two classes are fitted jointly by gradient
     descent.  As both are linear, their product is all that scoring needs.
     """
     rng = np.random.default_rng(0)
-    if len(set(toxic)) < 2:  # nothing to tell apart
+    if len(np.unique(toxic)) < 2:  # nothing to tell apart
         return np.append(np.zeros(BUCKETS), 10.0 if 1 in toxic else -10.0)
     order = rng.permutation(len(texts))
-    bags, marks = Bags.of([texts[k] for k in order]), np.array(toxic)[order]
+    bags, marks = Bags.of(texts, order), toxic[order]
     usual = np.bincount(bags.buckets, bags.weights, BUCKETS) / len(texts)
     scale = (GAIN / np.sqrt(usual + RARE)).astype(np.float32)
 
@@ -149,6 +167,8 @@ def train_on(docs: DataFrame, labels: DataFrame, max_texts: int = 4000) -> np.nd
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_texts)
     )
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").collect()
-    rows.sort(key=lambda r: (r.doc_id, r.text or ""))
-    return train([r.text for r in rows], [r.toxic for r in rows])
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    # Texts stay on the executors; a bag is at most half a megabyte, and mostly a few kilobytes.
+    rows = labelled.select("doc_id", F.xxhash64("text").alias("hash"), text_bags(F.col("text")).alias("bag"), "toxic").toArrow()
+    rows = rows.sort_by([("doc_id", "ascending"), ("hash", "ascending")])
+    return train(rows["bag"], rows["toxic"].to_numpy())
