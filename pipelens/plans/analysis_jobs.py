@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pipelens.plans import (
     accounts,
     customer_timing,
+    deal_flow,
     feed_history,
     forecasts,
     names,
@@ -242,3 +243,16 @@ def monthly_value_sketches_job(spark: SparkSession, folder: str) -> DataFrame:
     summaries = sketches.monthly_value_sketches(tables.deals_only(spark, folder))
     stored = warehouse.publish(spark, summaries, DEFAULT_NAMESPACE, "monthly_value_sketches", default_root(spark))
     return sketches.value_ranges(stored)
+
+
+def won_revenue_restatement_job(spark: SparkSession, folder: str) -> DataFrame:
+    return deal_flow.won_revenue_restatement(exports.read_deal_feed(spark, folder))
+
+
+def monthly_deal_flow_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables.from_exports(spark, folder)
+    return deal_flow.monthly_deal_flow(t.deals, t.products, t.teams)
+
+
+def agent_workload_win_rate_job(spark: SparkSession, folder: str) -> DataFrame:
+    return deal_flow.agent_workload_win_rate(tables.deals_only(spark, folder))

@@ -5,7 +5,7 @@ They run over the raw exports registered as views under their names.
 
 from __future__ import annotations
 
-from pipelens.plans.sql_text import count_pct, div_round, with_clean_tables
+from pipelens.plans.sql_text import FEED_TRIMMED, ROW_OK, count_pct, div_round, with_clean_tables
 
 DEAL_HISTORY_SQL = """
 WITH exported AS (SELECT DISTINCT * FROM deal_feed),
@@ -137,3 +137,70 @@ FROM taken a JOIN taken b ON a.account = b.account AND a.day < b.day, buyers
 GROUP BY a.product, b.product HAVING count(*) * 10 >= any_value(buyers.n)
 """
 )
+
+WON_REVENUE_RESTATEMENT_SQL = f"""
+WITH {FEED_TRIMMED.strip()},
+ends AS (SELECT DISTINCT date_trunc('month', extract_ts AT TIME ZONE 'UTC') AS m FROM deal_feed),
+states AS (
+  SELECT m, opportunity_id, deal_stage, TRY_CAST(c_txt AS DATE) AS closed, TRY_CAST(v_txt AS DECIMAL(10,2)) AS v, {ROW_OK} AS ok
+  FROM ends JOIN feed_trimmed ON (extract_ts AT TIME ZONE 'UTC') < m + INTERVAL 1 MONTH
+  QUALIFY row_number() OVER (PARTITION BY m, opportunity_id ORDER BY extract_ts DESC) = 1
+),
+won AS (SELECT m, strftime(closed, '%Y-%m') AS c, v FROM states WHERE ok AND deal_stage = 'Won' AND closed IS NOT NULL),
+known AS (
+  SELECT cs.c, ends.m, count(won.m) AS n, coalesce(sum(v), 0) AS total
+  FROM (SELECT DISTINCT c FROM won) cs CROSS JOIN ends LEFT JOIN won ON won.c = cs.c AND won.m = ends.m GROUP BY ALL
+),
+steps AS (
+  SELECT *, coalesce(lag(n) OVER w, 0) AS n0, coalesce(lag(total) OVER w, 0) AS total0
+  FROM known WINDOW w AS (PARTITION BY c ORDER BY m)
+)
+SELECT c AS Close_Month, strftime(m, '%Y-%m') AS Known_Month, n AS Won_Deals, total AS Won_Value, total - total0 AS Change
+FROM steps WHERE n <> n0 OR total <> total0
+"""
+
+MONTHLY_DEAL_FLOW_SQL = with_clean_tables(
+    """
+WITH flowing AS (
+  SELECT manager, date_trunc('month', engage_date) AS e, sales_price, deal_stage,
+    CASE WHEN deal_stage IN ('Won', 'Lost') THEN date_trunc('month', close_date) END AS c
+  FROM deals LEFT JOIN teams USING (sales_agent) LEFT JOIN prods USING (product)
+  WHERE engage_date IS NOT NULL
+    AND (deal_stage IN ('Engaging', 'Prospecting') OR (deal_stage IN ('Won', 'Lost') AND close_date >= engage_date))
+),
+months AS (
+  SELECT manager, unnest(generate_series(min(e), (SELECT greatest(max(e), max(c)) FROM flowing), INTERVAL 1 MONTH)) AS m
+  FROM flowing GROUP BY manager
+)
+SELECT m.manager, CAST(m.m AS DATE) AS Month, count(*) FILTER (e < m.m AND (c IS NULL OR c >= m.m)) AS Open_Start,
+  count(*) FILTER (e = m.m) AS Engaged, count(*) FILTER (c = m.m AND deal_stage = 'Won') AS Won,
+  count(*) FILTER (c = m.m AND deal_stage = 'Lost') AS Lost, count(*) FILTER (c IS NULL OR c > m.m) AS Open_End,
+  coalesce(sum(sales_price) FILTER (c IS NULL OR c > m.m), 0) AS Open_End_List_Value
+FROM months m JOIN flowing f ON f.manager IS NOT DISTINCT FROM m.manager AND f.e <= m.m GROUP BY m.manager, m.m
+"""
+)
+
+AGENT_WORKLOAD_WIN_RATE_SQL = with_clean_tables(
+    f"""
+WITH timed AS (
+  SELECT opportunity_id AS id, sales_agent, engage_date AS e, close_date AS c, deal_stage AS stage FROM deals
+  WHERE engage_date IS NOT NULL AND (close_date IS NOT NULL OR coalesce(deal_stage NOT IN ('Won', 'Lost'), true))
+),
+days AS (
+  SELECT d.sales_agent, d.e AS day, count(*) AS open
+  FROM (SELECT DISTINCT sales_agent, e FROM timed) d JOIN timed o
+    ON o.sales_agent IS NOT DISTINCT FROM d.sales_agent AND o.e <= d.e AND (o.c IS NULL OR o.c >= d.e)
+  GROUP BY ALL
+),
+loads AS (
+  SELECT t.sales_agent, stage = 'Won' AS won, coalesce(open, 0) - CASE WHEN c >= e THEN 1 ELSE 0 END AS load
+  FROM timed t LEFT JOIN days d ON d.sales_agent IS NOT DISTINCT FROM t.sales_agent AND d.day = t.e
+  WHERE stage IN ('Won', 'Lost')
+),
+marked AS (SELECT *, median(load) OVER (PARTITION BY sales_agent) AS mid FROM loads)
+SELECT sales_agent, count(*) AS Closed_Deals, max(load) AS Peak_Load, CAST(max(mid) AS DECIMAL(20,1)) AS Median_Load,
+  {count_pct("count(*) FILTER (won AND load > mid)", "count(*) FILTER (load > mid)")} AS Busy_Win_Rate,
+  {count_pct("count(*) FILTER (won AND load <= mid)", "count(*) FILTER (load <= mid)")} AS Quiet_Win_Rate
+FROM marked GROUP BY sales_agent
+"""
+)

@@ -14,6 +14,7 @@ functions in ``pipelens.sources.warehouse`` write them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -33,16 +34,17 @@ class LoadResult:
 # ---------------------------------------------------------------- deal feed
 
 
-def current_feed_rows(feed: DataFrame, as_of: Column | None = None) -> DataFrame:
+def current_feed_rows(feed: DataFrame, as_of: Column | None = None, also_by: Sequence[str] = ()) -> DataFrame:
     """The latest row of each opportunity_id (rows equal on id and extract_ts are copies).
 
-    With ``as_of``, only rows exported at or before it are considered.  Spark
+    With ``as_of``, only rows exported at or before it are considered; with ``also_by``,
+    each value of these columns has a latest row of its own.  Spark
     applies the ``row_number() = 1`` filter as a per-partition group limit
     before the shuffle, so replayed exports are dropped map-side.
     """
     if as_of is not None:
         feed = feed.filter(F.col("extract_ts") <= as_of)
-    latest = Window.partitionBy("opportunity_id").orderBy(F.col("extract_ts").desc())
+    latest = Window.partitionBy("opportunity_id", *also_by).orderBy(F.col("extract_ts").desc())
     return feed.withColumn("__rn", F.row_number().over(latest)).filter(F.col("__rn") == 1).drop("__rn")
 
 
@@ -94,19 +96,23 @@ def load_deals(feed: DataFrame, repairs: dict[str, str] | None = None) -> LoadRe
     return LoadResult(kept, rejected)
 
 
+def typed_feed(feed: DataFrame) -> DataFrame:
+    """Every feed row with the typed deal columns, ``extract_ts`` and ``__rejected``, true if it fails a check."""
+    raw = {name: F.col(name).alias(f"__{name}") for name in (*schemas.FEED_DATE_COLUMNS, schemas.FEED_AMOUNT_COLUMN)}
+    typed = feed.select(*typed_deal_columns(), "extract_ts", F.col("product").alias("__product"), *raw.values())
+    unparsed = [blank_to_null(F.col(f"__{name}")).isNotNull() & F.col(name).isNull() for name in raw]
+    limits = schemas.TEXT_LIMITS["deals"].items()
+    long = [too_long(F.col("__product" if name == "product" else name), limit) for name, limit in limits]
+    return typed.select(*schemas.DEAL_COLUMNS, "extract_ts", reduce(Column.__or__, unparsed + long).alias("__rejected"))
+
+
 def deals_from_feed(feed: DataFrame) -> DataFrame:
     """The typed deals: what the loaded deals table holds.
 
     Rows are typed and checked before each deal's latest is chosen, so a report shuffles
     only the typed columns that it uses and one flag, never the raw text.
     """
-    raw = {name: F.col(name).alias(f"__{name}") for name in (*schemas.FEED_DATE_COLUMNS, schemas.FEED_AMOUNT_COLUMN)}
-    typed = feed.select(*typed_deal_columns(), "extract_ts", F.col("product").alias("__product"), *raw.values())
-    unparsed = [blank_to_null(F.col(f"__{name}")).isNotNull() & F.col(name).isNull() for name in raw]
-    limits = schemas.TEXT_LIMITS["deals"].items()
-    long = [too_long(F.col("__product" if name == "product" else name), limit) for name, limit in limits]
-    flagged = typed.select(*schemas.DEAL_COLUMNS, "extract_ts", reduce(Column.__or__, unparsed + long).alias("__rejected"))
-    return current_feed_rows(flagged).filter(~F.col("__rejected")).select(*schemas.DEAL_COLUMNS)
+    return current_feed_rows(typed_feed(feed)).filter(~F.col("__rejected")).select(*schemas.DEAL_COLUMNS)
 
 
 def checked_single_rows(records: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ CASES = [
     (jobs.expected_revenue_by_close_month_job, sql.EXPECTED_REVENUE_BY_CLOSE_MONTH_SQL),
     (jobs.account_rfm_segments_job, sql.ACCOUNT_RFM_SEGMENTS_SQL),
     (jobs.time_to_win_curve_job, sql.TIME_TO_WIN_CURVE_SQL),
+    (jobs.won_revenue_restatement_job, sql.WON_REVENUE_RESTATEMENT_SQL),
+    (jobs.monthly_deal_flow_job, sql.MONTHLY_DEAL_FLOW_SQL),
+    (jobs.agent_workload_win_rate_job, sql.AGENT_WORKLOAD_WIN_RATE_SQL),
     (stream_jobs.stalled_deals_stream_job, sql.STALLED_DEALS_SQL),
 ]
 
