@@ -1,10 +1,12 @@
 """Spans against Python's own matches.  All personal data here is made up for the tests."""
 
+import hashlib
 import random
 import re
 
 from pyspark.sql import functions as F
 
+from pipelens.llm.jobs import find_personal_data
 from pipelens.llm.personal_data import KINDS, describe_spans, find_spans, personal_spans
 
 PATTERNS = [
@@ -74,6 +76,17 @@ def test_spans_in_tables(spark):
     assert docs.limit(0).select(personal_spans(F.col("text"))).count() == 0
 
 
+def test_counts_and_digests_by_document(spark, tmp_path):
+    texts = [*made_up_texts()[:500], "a@b.cc c@d.ee 1.2.3.4 +1 415 555 0123 f@g.hh", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for row in find_personal_data(spark, str(tmp_path)).collect():
+        spans = plain_spans(texts[row.doc_id])
+        listed = ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
+        assert row[1:5] == tuple(sum(kind == k for _, k, _ in spans) for kind in range(4)), texts[row.doc_id]
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
 def test_long_texts_take_time_in_proportion():
     # Each would take minutes if a parser read on from every anchor.
     for part in ("a", "1", "1.", "1-", "@", "a@", "+1(", "://a:", "account ", "IBAN DE89 "):
