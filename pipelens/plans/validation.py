@@ -19,7 +19,8 @@ from pipelens.plans.loading import feed_problems
 def deal_feed_key_violations(feed: DataFrame) -> DataFrame:
     """Deal ids on two or more feed rows (or NULL), with rows, distinct rows and exports."""
     cols = feed.columns
-    distinct_rows = feed.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
+    # Dealt out by id once, rows need no other shuffle.
+    distinct_rows = feed.repartition("opportunity_id").groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
     per_id = distinct_rows.groupBy("opportunity_id").agg(
         F.sum("__copies").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_rows"),
