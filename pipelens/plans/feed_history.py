@@ -132,20 +132,18 @@ def late_arrivals(feed: DataFrame) -> DataFrame:
 
 def feed_export_summary(feed: DataFrame) -> DataFrame:
     """Per export date: rows, replayed rows, new deals, updated deals and rows failing a check."""
-    day = utc_date(F.col("extract_ts")).alias("Export_Date")
-    copies = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("__c"))
-    per_day = copies.groupBy(utc_date(F.col("extract_ts")).alias("Export_Date")).agg(
-        F.sum("__c").cast("long").alias("Rows"),
-        F.sum(F.col("__c") - 1).cast("long").alias("Replayed"),
-        F.sum(F.when(F.size(loading.feed_problems(copies)) > 0, F.col("__c")).otherwise(0)).cast("long").alias("Rejected"),
+    # Dealt out by deal once, rows need no other shuffle until they are counted by day.
+    copies = feed.repartition("opportunity_id").groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("__c"))
+    id_days = copies.groupBy("opportunity_id", utc_date(F.col("extract_ts")).alias("Export_Date")).agg(
+        F.sum("__c").alias("__rows"),
+        F.sum(F.col("__c") - 1).alias("__replayed"),
+        F.sum(F.when(F.size(loading.feed_problems(copies)) > 0, F.col("__c")).otherwise(0)).alias("__rejected"),
     )
-    id_days = feed.select("opportunity_id", day).distinct()
-    first = Window.partitionBy("opportunity_id")
-    id_days = id_days.withColumn("__first", F.min("Export_Date").over(first))
-    deals_per_day = id_days.groupBy("Export_Date").agg(
+    id_days = id_days.withColumn("__first", F.min("Export_Date").over(Window.partitionBy("opportunity_id")))
+    return id_days.filter(F.col("Export_Date").isNotNull()).groupBy("Export_Date").agg(
+        F.sum("__rows").cast("long").alias("Rows"),
+        F.sum("__replayed").cast("long").alias("Replayed"),
         F.count_if(F.col("Export_Date") == F.col("__first")).alias("New_Deals"),
         F.count_if(F.col("Export_Date") > F.col("__first")).alias("Updated_Deals"),
-    )
-    return per_day.join(deals_per_day, "Export_Date").select(
-        "Export_Date", "Rows", "Replayed", "New_Deals", "Updated_Deals", "Rejected"
+        F.sum("__rejected").cast("long").alias("Rejected"),
     )
