@@ -102,11 +102,11 @@ def deal_history(feed: DataFrame) -> DataFrame:
 
     Consecutive exports that agree in all columns form one period; ``Valid_To`` is the
     start of the deal's next period, NULL for its last.  A deal's periods leave no gap.
-    Copies are collapsed map-side, so a replayed deal sends one row per export to its window.
+    Rows are dealt out by deal once, which serves both the removal of copies and the windows.
     """
     state = F.struct(*[F.col(c) for c in feed.columns if c not in ("opportunity_id", "extract_ts")])
     of_deal = Window.partitionBy("opportunity_id").orderBy("extract_ts")
-    exported = feed.distinct().withColumn("__before", F.lag(state).over(of_deal))
+    exported = feed.repartition("opportunity_id").distinct().withColumn("__before", F.lag(state).over(of_deal))
     starts = exported.filter(F.col("__before").isNull() | ~state.eqNullSafe(F.col("__before"))).drop("__before")
     return starts.withColumnRenamed("extract_ts", "Valid_From").withColumn(
         "Valid_To", F.lead("Valid_From").over(Window.partitionBy("opportunity_id").orderBy("Valid_From"))
