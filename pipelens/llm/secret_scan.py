@@ -86,8 +86,14 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
     has_key = F.regexp_like(text, F.lit(key))
     keys = F.regexp_extract_all(text, F.lit(key), F.lit(0))
     tokens = F.regexp_extract_all(text, F.lit(TOKEN + "{%d,}" % IDENTIFIER_CHARS), F.lit(0))
-    samples = F.when(has_key, F.concat(keys, F.transform(keys, F.upper))).otherwise(tokens)
-    return docs.select(has_key.alias("is_random"), F.explode(samples).alias("string"))
+
+    def labelled(strings: Column, is_random: bool) -> Column:
+        return F.transform(strings, lambda s: F.struct(F.lit(is_random).alias("is_random"), s.alias("string")))
+
+    # The label comes with each string: beside the explode, the whole text would be searched again for every string.
+    both_cases = F.concat(keys, F.transform(keys, F.upper))
+    samples = F.when(has_key, labelled(both_cases, True)).otherwise(labelled(tokens, False))
+    return docs.select(F.explode(samples).alias("sample")).select("sample.*")
 
 
 def train_ratios(samples: DataFrame) -> list[float]:
@@ -137,10 +143,11 @@ def random_spans(text: Column, ratios: list[float], known: Column) -> Column:
     def free(span: Column) -> Column:
         return ~F.exists(known, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
 
-    tokens = F.arrays_zip(
-        _spans(text, pattern, len(KINDS) - 1).alias("span"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("token")
-    )
-    return F.filter(tokens, lambda t: looks_random(t["token"]) & free(t["span"]))["span"]
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    tokens = F.arrays_zip(_spans(text, pattern, len(KINDS) - 1).alias("span"), found.alias("token"))
+    random = F.filter(tokens, lambda t: looks_random(t["token"]) & free(t["span"]))["span"]
+    # Few texts hold such a token, and only in those do the places of all tokens matter.
+    return F.when(F.exists(found, looks_random), random).otherwise(F.array().cast(SPAN))
 
 
 def pieces(text: Column) -> Column:

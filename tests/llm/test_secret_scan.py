@@ -73,6 +73,12 @@ def test_samples_come_from_known_formats(spark):
     assert set(train_ratios(labelled_strings(docs.limit(0)))) == {0.0}
 
 
+def test_texts_are_not_searched_again_for_each_sample(spark):
+    docs = spark.createDataFrame([], "text string")
+    plan = labelled_strings(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE" in plan.split("Generate")[1] and "RLIKE" not in plan.split("Generate")[0], plan
+
+
 def test_redaction(spark):
     texts = ["é token=abcdefgh1 b " + "0f" * 20 + "!", "token=" + "0f" * 20, "nothing", None, ""]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
