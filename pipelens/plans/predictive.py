@@ -28,6 +28,7 @@ from pipelens.functions.dates import month_start
 from pipelens.operators.joins import lookup
 from pipelens.plans.reports import is_won
 from pipelens.schemas import TOTAL
+from pipelens.session import durable, new_run_folder
 
 # Deals closed before this date train the model; later ones test it.
 TRAINING_CUTOFF = dt.date(2024, 7, 1)
@@ -100,6 +101,8 @@ def monthly_won_revenue(deals: DataFrame) -> DataFrame:
     """Won revenue per calendar month, months without wins included as 0."""
     wins = deals.filter(is_won() & F.col("close_date").isNotNull())
     monthly = wins.groupBy(month_start(F.col("close_date")).alias("Month")).agg(
+    # A row a month, which fits, bounds and forecasts read many times: the deals are read once.
+    monthly = durable(monthly)
         F.coalesce(F.sum("close_value"), F.lit(0)).alias("Won_Revenue")
     )
     span = monthly.agg(F.min("Month").alias("__a"), F.max("Month").alias("__b"))
