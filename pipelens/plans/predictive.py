@@ -82,14 +82,12 @@ def deal_win_probability(
     deals: DataFrame, accounts: DataFrame, products: DataFrame, teams: DataFrame, cutoff: dt.date = TRAINING_CUTOFF
 ) -> DataFrame:
     """Train on deals closed before ``cutoff``; score later closed deals and open deals."""
-    training, scored = win_training_and_scoring(deal_features(deals, accounts, products, teams), cutoff)
-    # The optimiser passes over the training rows once per iteration: keep
-    # them materialised for the fit instead of re-deriving them each time.
-    training = _fill_numeric(training).persist()
-    try:
-        model = _win_pipeline().fit(training)
-    finally:
-        training.unpersist()
+    spark = deals.sparkSession
+    # Written once, as training and scoring both read them.  The optimiser keeps its own copy for its iterations.
+    stored = new_run_folder(spark, "win_features")
+    deal_features(deals, accounts, products, teams).write.parquet(stored)
+    training, scored = win_training_and_scoring(spark.read.parquet(stored), cutoff)
+    model = _win_pipeline().fit(_fill_numeric(training))
     out = model.transform(_fill_numeric(scored))
     return out.select("opportunity_id", vector_to_array("probability")[1].alias("Win_Probability"))
 
@@ -101,10 +99,10 @@ def monthly_won_revenue(deals: DataFrame) -> DataFrame:
     """Won revenue per calendar month, months without wins included as 0."""
     wins = deals.filter(is_won() & F.col("close_date").isNotNull())
     monthly = wins.groupBy(month_start(F.col("close_date")).alias("Month")).agg(
-    # A row a month, which fits, bounds and forecasts read many times: the deals are read once.
-    monthly = durable(monthly)
         F.coalesce(F.sum("close_value"), F.lit(0)).alias("Won_Revenue")
     )
+    # A row a month, which fits, bounds and forecasts read many times: the deals are read once.
+    monthly = durable(monthly)
     span = monthly.agg(F.min("Month").alias("__a"), F.max("Month").alias("__b"))
     calendar = span.select(F.explode(F.sequence("__a", "__b", F.expr("INTERVAL 1 MONTH"))).alias("Month"))
     return calendar.join(monthly, "Month", "left").select(
