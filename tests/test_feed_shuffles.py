@@ -26,3 +26,10 @@ def test_rows_are_dealt_out_by_deal_once(spark, job):
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
     by_day = [line for line in exchanges if "hashpartitioning(Export_Date" in line]
     assert len(exchanges) - len(by_day) == 1, plan
+
+
+def test_only_rejected_rows_keep_raw_text(spark):
+    rows = [("a", "2024-01-02"), ("b", "soon")]
+    feed = spark.createDataFrame([(k, "", "", "", "Won", day, "", "", None) for k, day in rows], schemas.DEAL_FEED)
+    written = loading.validated_for_write(feed.withColumn("__problems", loading.feed_problems(feed)))
+    assert {r.opportunity_id: r.raw_engage_date for r in written.collect()} == {"a": None, "b": "soon"}
