@@ -13,9 +13,12 @@ from operator import eq
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pipelens.llm.texts import durable
+
 CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 DIGITS = b"0123456789"
 SYMBOLS = b"#*$%&|<>!=@^~_+\\{}[]"
@@ -51,9 +54,15 @@ def figures(text: str | None) -> np.ndarray:
 
 
 def fit_preferences(preferred: np.ndarray, others: np.ndarray, pairs: int = 20_000, steps: int = 400) -> np.ndarray:
-    """Weights under which ``preferred`` rows beat ``others``, from random pairs of both."""
+    """Weights under which ``preferred`` rows beat ``others``, from random pairs in which every row occurs."""
     rng = np.random.default_rng(0)
-    gaps = preferred[rng.integers(len(preferred), size=pairs)] - others[rng.integers(len(others), size=pairs)]
+    pairs = max(pairs, len(preferred), len(others))
+
+    def dealt(rows: np.ndarray) -> np.ndarray:
+        rounds = -(-pairs // len(rows))
+        return rows[np.concatenate([rng.permutation(len(rows)) for _ in range(rounds)])[:pairs]]
+
+    gaps = dealt(preferred) - dealt(others)
     scale = gaps.std(axis=0) + 1e-3
     gaps, weights = gaps / scale, np.zeros(gaps.shape[1])
     for _ in range(steps):
@@ -62,18 +71,6 @@ def fit_preferences(preferred: np.ndarray, others: np.ndarray, pairs: int = 20_0
     return weights / scale
 
 
-def fit(rows: np.ndarray, quality: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights, and the cut-off score: the quantile that as many scores lie below as there are poor texts.
-
-    With only one kind of text nothing can be preferred, and no text is rejected.
-    """
-    good, poor = rows[quality == 1], rows[quality == 0]
-    if not len(good) or not len(poor):
-        return np.zeros(FIGURES), -1.0
-    weights = fit_preferences(good, poor)
-    return weights, float(np.quantile(rows @ weights, len(poor) / len(rows), method="midpoint"))
-
-
 def text_figures(text: Column) -> Column:
     @F.pandas_udf("array<double>")
     def of(texts: pd.Series) -> pd.Series:
@@ -97,20 +94,56 @@ def quality(text: Column, weights: np.ndarray, cut: float, accept: float = 0.3)
     return score(text)
 
 
-def fit_on(docs: DataFrame, labels: DataFrame, max_texts: int = 20_000) -> tuple[np.ndarray, float]:
-    """``fit`` on at most ``max_texts`` labelled texts, always the same ones.
+def matrix(rows: pa.Array) -> np.ndarray:
+    return rows.flatten().to_numpy().reshape(-1, FIGURES)
+
 
-    ``labels`` has ``doc_id`` and ``quality`` (0 or 1); rows with a null are ignored.
+def share_weights(share: pa.Table) -> pa.Table:
+    """``fit_preferences`` on a share of the labelled texts; no row if they are all of one kind."""
+    share = share.combine_chunks()
+    rows, quality = matrix(share["figures"].combine_chunks()), share["quality"].to_numpy()
+    order = np.lexsort([*rows.T[:SURFACE], share["doc_id"].to_numpy()])
+    rows, quality = rows[order], quality[order]
+    good, poor = rows[quality == 1], rows[quality == 0]
+    found = [(fit_preferences(good, poor), len(rows))] if len(good) and len(poor) else []
+    return pa.table(
+        {
+            "share": pa.array([share["share"][0].as_py()] * len(found), pa.int64()),
+            "weights": pa.array([weights for weights, _ in found], pa.list_(pa.float64())),
+            "texts": pa.array([texts for _, texts in found], pa.int64()),
+        }
+    )
+
+
+def fit_on(docs: DataFrame, labels: DataFrame, share_texts: int = 20_000) -> tuple[np.ndarray, float]:
+    """Weights, and the cut-off score that as many labelled texts lie below as there are poor ones.
+
+    ``labels`` has ``doc_id`` and ``quality`` (0 or 1); rows with a null are ignored.  All
+    labelled texts are learnt from, in shares of about ``share_texts``, and the weights are
+    the mean of the shares' weights.  With only one kind of text nothing can be preferred,
+    and no text is rejected.
     """
-    chosen = (
-        labels.filter("doc_id is not null and quality is not null")
-        .groupBy("doc_id")
-        .agg(F.min("quality").alias("quality"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_texts)
+    labelled = (
+        labels.filter("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     )
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    found = texts.select("doc_id", text_figures(F.col("text")).alias("figures"), "quality").toArrow()
-    rows = found["figures"].combine_chunks().flatten().to_numpy().reshape(-1, FIGURES)
-    order = np.lexsort([*rows.T[:SURFACE], found["doc_id"].to_numpy()])
-    return fit(rows[order], found["quality"].to_numpy()[order])
+    # The figures are shorter than most texts, and always of one size, so they are what moves to the labels.
+    described = docs.select("doc_id", text_figures(F.col("text")).alias("figures"))
+    known = durable(described.join(labelled.hint("merge"), "doc_id"))
+    total, poor = known.agg(F.count("*"), F.count_if(F.col("quality") == 0)).first()
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, round(total / share_texts))))
+    fitted = known.withColumn("share", share).groupBy("share").applyInArrow(
+        share_weights, "share long, weights array<double>, texts long"
+    )
+    # A kilobyte for each share.
+    shares = sorted(fitted.collect())
+    if not shares:
+        return np.zeros(FIGURES), -1.0
+    weights = np.average([s.weights for s in shares], axis=0, weights=[s.texts for s in shares])
+
+    @F.pandas_udf("double")
+    def score(rows: pd.Series) -> pd.Series:
+        return pd.Series(np.stack(rows) @ weights)
+
+    # The scores next to the cut-off, exact to one text in 100,000.
+    around = F.percentile_approx("score", [(poor - 0.5) / total, (poor + 0.5) / total], 100_000)
+    return weights, float(np.mean(known.select(score("figures").alias("score")).agg(around).first()[0]))

@@ -51,3 +51,11 @@ def test_poor_texts_rank_below_good_ones(spark):
     fitted = quality_ranking.fit_on(docs, labels)
     rows = docs.filter("doc_id >= 1000").select("doc_id", quality_ranking.quality(F.col("text"), *fitted)).collect()
     assert sum((score >= 0.3) == (doc_id % 5 != 0) for doc_id, score in rows) >= 490
+
+
+def test_all_labelled_texts_set_the_cut_off(spark):
+    rng = random.Random(3)
+    docs = spark.createDataFrame([(k, prose(rng, n=rng.randint(20, 300))) for k in range(1000)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 5 != 0).cast("int").alias("quality"))
+    fitted = quality_ranking.fit_on(docs, labels, 50)
+    assert docs.filter(quality_ranking.quality(F.col("text"), *fitted) < 0.3).count() == 200
