@@ -1,5 +1,7 @@
 """Jobs over every row of the deal feed send each row to another task only once."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,3 +35,19 @@ def test_only_rejected_rows_keep_raw_text(spark):
     feed = spark.createDataFrame([(k, "", "", "", "Won", day, "", "", None) for k, day in rows], schemas.DEAL_FEED)
     written = loading.validated_for_write(feed.withColumn("__problems", loading.feed_problems(feed)))
     assert {r.opportunity_id: r.raw_engage_date for r in written.collect()} == {"a": None, "b": "soon"}
+
+
+def deal(key, closed, day, value="5"):
+    return (key, "Ann", "P", "A", "Won", "", closed, value, datetime(2024, 1, day))
+
+
+def optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_amounts_are_parsed_once_per_row(spark):
+    feed = spark.createDataFrame([deal("a", "2024-01-02", 1), deal("b", "soon", 1), deal("b", "2024-01-02", 2, "5.x")], schemas.DEAL_FEED)
+    loaded = loading.current_for_write(feed)
+    assert optimized(loaded).count("[0-9]{1,8}") == 1
+    found = {r.opportunity_id: (r.status, r.reasons, r.raw_close_value) for r in loaded.collect()}
+    assert found == {"a": ("kept", None, None), "b": ("rejected", ["close_value:bad_number"], "5.x")}
