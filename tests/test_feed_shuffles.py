@@ -51,3 +51,13 @@ def test_amounts_are_parsed_once_per_row(spark):
     assert optimized(loaded).count("[0-9]{1,8}") == 1
     found = {r.opportunity_id: (r.status, r.reasons, r.raw_close_value) for r in loaded.collect()}
     assert found == {"a": ("kept", None, None), "b": ("rejected", ["close_value:bad_number"], "5.x")}
+
+
+@pytest.mark.parametrize("limit", [1_000_000, 0])
+def test_only_csv_records_with_repeated_ids_are_shuffled(spark, monkeypatch, limit):
+    monkeypatch.setattr(loading, "BROADCAST_IDS", limit)
+    rows = [deal("a", "", 1), deal("b", "", 1), deal("b", "", 1), deal("c", "", 1), deal("c", "", 1, "6")]
+    checked = loading.checked_single_rows(flagged(spark.createDataFrame(rows, schemas.DEAL_FEED)))
+    assert ("LeftAnti" in optimized(checked)) == (limit > 0)
+    found = sorted((r.opportunity_id, r.copies, len(r["__problems"])) for r in checked.collect())
+    assert found == [("a", 1, 0), ("b", 2, 0), ("c", 1, 1), ("c", 1, 1)]
