@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pipelens import schemas
-from pipelens.plans import feed_history, loading, validation
+from pipelens.plans import feed_history, loading, report_jobs, validation
 
 
 def flagged(feed):
@@ -53,6 +53,14 @@ def test_amounts_are_parsed_once_per_row(spark):
     assert found == {"a": ("kept", None, None), "b": ("rejected", ["close_value:bad_number"], "5.x")}
 
 
+def test_only_recent_deals_are_shuffled_whole(spark, tmp_path):
+    rows = [deal("a", "2024-01-02", 1), deal("a", "2020-01-02", 2), deal("b", "2020-01-02", 1), deal("b", "2024-01-03", 2), deal("c", "", 1)]
+    spark.createDataFrame(rows, schemas.DEAL_FEED).write.parquet(f"{tmp_path}/deal_feed.parquet")
+    recent = report_jobs.recent_closed_deals_job(spark, str(tmp_path))
+    assert "AS __deal" in optimized(recent)
+    assert [(r.opportunity_id, str(r.close_date), r.sales_agent) for r in recent.collect()] == [("b", "2024-01-03", "Ann")]
+
+
 @pytest.mark.parametrize("limit", [1_000_000, 0])
 def test_only_csv_records_with_repeated_ids_are_shuffled(spark, monkeypatch, limit):
     monkeypatch.setattr(loading, "BROADCAST_IDS", limit)
